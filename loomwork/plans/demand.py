@@ -166,3 +166,33 @@ def demand_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
         [(n_train, n_scored, n_test_all - n_scored, res["rmse"])],
         "train_rows bigint, test_rows bigint, unseen_rows bigint, rmse double",
     )
+
+
+# Reference SQL (DuckDB) stating each deterministic job's result.
+def _typed_sql_col(c: str, alias: str) -> str:
+    return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN CAST(trim({c}) AS DOUBLE) END AS {alias}")
+
+
+DEMAND_TYPED_SQL = (
+    "SELECT instant, " + ", ".join(_typed_sql_col(c, c) for c in FEATURES) + ", " + _typed_sql_col("cnt", "label")
+    + " FROM demand_hours"
+)
+DEMAND_SQRT_LABEL_SQL = f"SELECT instant, label, sqrt(label) AS label1 FROM ({DEMAND_TYPED_SQL}) t"
+DEMAND_ONE_HOT_SQL = f"""
+WITH t AS ({DEMAND_TYPED_SQL}),
+l AS (UNPIVOT t ON {", ".join(CODES)} INTO NAME feature VALUE code),
+m AS (SELECT feature, max(code) AS width FROM l GROUP BY feature)
+SELECT instant, feature, CAST(width AS INTEGER) AS width,
+       CASE WHEN code < width THEN CAST(code AS INTEGER) END AS slot
+FROM l JOIN m USING (feature)
+"""
+DEMAND_VECTOR_CATEGORIES_SQL = f"""
+WITH t AS (SELECT * FROM ({DEMAND_TYPED_SQL}) x WHERE {" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)}),
+l AS (SELECT DISTINCT slot, feature, value FROM (
+        {" UNION ALL ".join(f"SELECT {i} AS slot, '{c}' AS feature, {c} AS value FROM t" for i, c in enumerate(FEATURES))})),
+n AS (SELECT slot, count(*) AS n FROM l GROUP BY slot)
+SELECT CAST(slot AS INTEGER) AS slot, feature, value,
+       CAST(row_number() OVER (PARTITION BY slot ORDER BY value <> 0.0, value) - 1 AS INTEGER) AS category
+FROM l JOIN n USING (slot) WHERE n <= 24
+"""

@@ -394,3 +394,45 @@ def news_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     pre, train, _, state = prepare_split(spark, data_dir)
     train_and_store(train, "logistic", state)
     return predict_stored(spark, held_out(lines), lexicon, stop_words, state)
+
+
+# Reference SQL (DuckDB) stating each deterministic job's result.
+NEWS_PARSE_LABEL_SQL = """
+WITH s AS (SELECT line_no, string_split(regexp_replace(line, 'ï+$', ''), 'ï') AS f FROM news_lines),
+c AS (SELECT line_no, f, string_split(f[1], '|')[-1] AS category FROM s WHERE len(f) >= 4),
+l AS (SELECT line_no, f, CASE WHEN contains(category, '文化') THEN '文化' WHEN contains(category, '财经') THEN '财经'
+                          WHEN contains(category, '军事') THEN '军事' WHEN contains(category, '体育') THEN '体育' END AS label
+      FROM c)
+SELECT line_no, label, f[2] AS title, f[3] AS time, f[4] AS content FROM l WHERE label IS NOT NULL
+"""
+NEWS_LABEL_CODES_SQL = """
+WITH s AS (SELECT line_no, string_split(regexp_replace(line, 'ï+$', ''), 'ï') AS f FROM news_lines),
+c AS (SELECT line_no, f, string_split(f[1], '|')[-1] AS category FROM s WHERE len(f) >= 4),
+l AS (SELECT line_no, f, CASE WHEN contains(category, '文化') THEN 0.0 WHEN contains(category, '财经') THEN 1.0
+                          WHEN contains(category, '军事') THEN 3.0 END::DOUBLE AS code FROM c)
+SELECT line_no, code, f[2] AS title, f[3] AS time, f[4] AS content FROM l WHERE code IS NOT NULL
+"""
+NEWS_LABEL_INDEX_SQL = f"""
+SELECT label, (row_number() OVER (ORDER BY count(*) DESC, label) - 1)::DOUBLE AS label_index, count(*) AS articles
+FROM ({NEWS_PARSE_LABEL_SQL}) a GROUP BY label
+"""
+NEWS_REGEX_TOKENIZE_SQL = f"""
+WITH t AS (SELECT line_no, list_filter(regexp_split_to_array(lower(content), '[^a-z0-9_]+'), lambda x: x <> '') AS tokens
+           FROM ({NEWS_PARSE_LABEL_SQL}) a)
+SELECT line_no, tokens, len(tokens)::INTEGER AS n_tokens FROM t
+"""
+NEWS_NGRAMS_SQL = f"""
+SELECT line_no,
+       CASE WHEN len(tokens) >= 6
+            THEN list_transform(range(1, len(tokens) - 4), lambda i: array_to_string(tokens[i:i + 5], ' '))
+            ELSE []::VARCHAR[] END AS ngrams
+FROM ({NEWS_REGEX_TOKENIZE_SQL}) t
+"""
+NEWS_TF_IDF_SQL = f"""
+WITH t AS ({NEWS_REGEX_TOKENIZE_SQL}),
+n AS (SELECT count(*) AS n FROM t),
+tf AS (SELECT line_no, term, count(*) AS tf FROM (SELECT line_no, unnest(tokens) AS term FROM t) GROUP BY line_no, term),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term)
+SELECT line_no, term, tf, ln((n.n + 1.0) / (df.df + 1.0)) AS idf, tf * ln((n.n + 1.0) / (df.df + 1.0)) AS tf_idf
+FROM tf JOIN df USING (term), n
+"""

@@ -182,3 +182,43 @@ def tune_als_nonnegative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_als_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_als(spark, data_dir, UNCONSTRAINED_GRID, False)
+
+
+# Reference SQL (DuckDB) stating each deterministic job's result.
+PARSE_RATINGS_SQL = """
+WITH s AS (SELECT line_no, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f FROM rating_lines)
+SELECT line_no, CAST(f[1] AS INTEGER) AS user_id, CAST(f[2] AS INTEGER) AS movie_id,
+       CAST(f[3] AS FLOAT) AS rating, CAST(f[4] AS BIGINT) AS ts
+FROM s
+"""
+RATINGS_KEYED_SPLIT_SQL = f"""
+WITH r AS ({PARSE_RATINGS_SQL}),
+b AS (SELECT *, ('0x' || substr(md5('12:' || user_id || ':' || movie_id), 1, 8))::BIGINT % 10000 AS b FROM r)
+SELECT line_no, user_id, movie_id, rating, ts,
+       CASE WHEN b < 6000 THEN 'train' WHEN b < 8000 THEN 'validation' ELSE 'test' END AS split
+FROM b
+"""
+RATINGS_SPLIT_SIZES_SQL = f"SELECT split, count(*) AS rows FROM ({RATINGS_KEYED_SPLIT_SQL}) s GROUP BY split"
+RATINGS_DESCRIBE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, count({c}) AS count, avg({c})::DOUBLE AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END::DOUBLE AS stddev,
+       min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM ({PARSE_RATINGS_SQL}) r"""
+    for c in ["user_id", "movie_id", "rating", "ts"]
+)
+RATINGS_HOLDOUT_PER_USER_SQL = f"""
+SELECT line_no, user_id, movie_id, rating, ts,
+       CASE WHEN row_number() OVER (PARTITION BY user_id ORDER BY line_no) <= 10 THEN 'test' ELSE 'train' END AS split
+FROM ({PARSE_RATINGS_SQL}) r
+"""
+RATINGS_COLD_START_REPORT_SQL = f"""
+WITH s AS ({RATINGS_KEYED_SPLIT_SQL}),
+m AS (SELECT movie_id, avg(rating) AS mean FROM s WHERE split = 'train' GROUP BY movie_id),
+t AS (SELECT s.rating, m.mean FROM s LEFT JOIN m USING (movie_id) WHERE s.split = 'test'),
+a AS (SELECT count(*) AS total, count(*) FILTER (WHERE mean IS NULL) AS unscored,
+             sum((mean - rating) * (mean - rating)) AS sq FROM t)
+SELECT total, unscored, total - unscored AS kept,
+       CASE WHEN unscored > 0 THEN 'NaN'::DOUBLE ELSE sqrt(sq / total) END AS rmse_all,
+       CASE WHEN total - unscored > 0 THEN sqrt(sq / (total - unscored)) END AS rmse_scored,
+       CASE WHEN total > 0 THEN sqrt(coalesce(sq, 0) / total) END AS rmse_legacy
+FROM a
+"""

@@ -230,3 +230,42 @@ def svm_linear_search(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("reg_param double, fit_intercept boolean, elastic_net double, validation_rmse double, "
               "is_best boolean, test_rmse double, num_features int")
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB) stating each deterministic job's result.
+READ_SVM_VECTORS_SQL = """
+WITH t AS (SELECT line_no, trim(line) AS t FROM svm_lines),
+k AS (SELECT line_no, string_split_regex(t, ' +') AS tok FROM t WHERE t <> '' AND NOT starts_with(t, '#')),
+p AS (SELECT line_no, CAST(tok[1] AS DOUBLE) AS label,
+             list_transform(tok[2:], lambda x: {'i': CAST(split_part(x, ':', 1) AS INTEGER),
+                                                'v': CAST(split_part(x, ':', 2) AS DOUBLE)}) AS p FROM k)
+SELECT line_no, label,
+       list_transform(range(1, 21), lambda s: coalesce(list_filter(p, lambda e: e.i = s)[1].v, 0.0)) AS features
+FROM p
+"""
+_RULE = f"SELECT line_no, label, features[3] AS score, CASE WHEN features[3] > 0 THEN 1.0 ELSE 0.0 END AS prediction FROM ({READ_SVM_VECTORS_SQL}) v"
+SVM_BINARIZE_SQL = f"""SELECT line_no, list_transform(features, lambda x: CASE WHEN x > 0.5 THEN 1.0 ELSE 0.0 END) AS binary
+FROM ({READ_SVM_VECTORS_SQL}) v"""
+SVM_BUCKETIZE_SQL = f"""SELECT line_no, features[3] AS value,
+  CASE WHEN features[3] < -0.5 THEN 0.0 WHEN features[3] < 0 THEN 1.0 WHEN features[3] < 0.5 THEN 2.0 ELSE 3.0 END AS bucket
+FROM ({READ_SVM_VECTORS_SQL}) v"""
+SVM_SLICE_SQL = f"SELECT line_no, [features[2], features[3]] AS sliced FROM ({READ_SVM_VECTORS_SQL}) v"
+SVM_ELEMENTWISE_PRODUCT_SQL = f"""SELECT line_no, list_transform(features, lambda x, i: x * (i - 1) + 0.0) AS product
+FROM ({READ_SVM_VECTORS_SQL}) v"""
+SVM_CONFUSION_COUNTS_SQL = f"""SELECT count(*) FILTER (WHERE label = 1 AND prediction = 1) AS tp,
+  count(*) FILTER (WHERE label <> 1 AND prediction = 1) AS fp,
+  count(*) FILTER (WHERE label <> 1 AND prediction <> 1) AS tn,
+  count(*) FILTER (WHERE label = 1 AND prediction <> 1) AS fn FROM ({_RULE}) r"""
+SVM_REGRESSION_METRICS_SQL = f"""SELECT avg((score - label) * (score - label)) AS mse, avg(abs(score - label)) AS mae,
+  sqrt(avg((score - label) * (score - label))) AS rmse FROM ({_RULE}) r"""
+SVM_MULTICLASS_METRICS_SQL = f"""
+WITH r AS ({_RULE}),
+c AS (SELECT label AS c, count(*) AS n, count(*) FILTER (WHERE prediction = label) AS tp FROM r GROUP BY label),
+p AS (SELECT prediction AS c, count(*) AS np FROM r GROUP BY prediction),
+k AS (SELECT c.c, c.n, c.tp, CASE WHEN coalesce(p.np, 0) > 0 THEN c.tp / p.np ELSE 0 END AS pr, c.tp / c.n AS rc
+      FROM c LEFT JOIN p USING (c))
+SELECT sum(tp) / sum(n) AS accuracy, sum(pr * n) / sum(n) AS weighted_precision,
+       sum(rc * n) / sum(n) AS weighted_recall,
+       sum(CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0 END * n) / sum(n) AS weighted_f1
+FROM k
+"""

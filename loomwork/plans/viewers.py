@@ -37,3 +37,24 @@ def viewers_gender_m(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewers_first_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five viewers by userid, then line_no."""
     return first_rows(load_viewers(spark, data_dir), 5, ["userid", "line_no"])
+
+
+# Reference SQL (DuckDB) stating each job's result over the raw line table.
+LOAD_VIEWERS_SQL = """
+WITH s AS (SELECT line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM viewer_lines)
+SELECT line_no, CAST(f[1] AS INTEGER) AS userid, CAST(f[2] AS INTEGER) AS age,
+       f[3] AS gender, f[4] AS occupation, f[5] AS zipcode
+FROM s
+"""
+VIEWER_MAX_AGE_SQL = f"SELECT max(age) AS max_age FROM ({LOAD_VIEWERS_SQL}) v"
+VIEWERS_AGE_30_35_SQL = (
+    f"SELECT line_no, userid, CAST(age AS DOUBLE) AS age, gender FROM ({LOAD_VIEWERS_SQL}) v WHERE age BETWEEN 30 AND 35"
+)
+VIEWERS_GENDER_M_SQL = (
+    f"SELECT line_no, userid, CAST(age AS DOUBLE) AS age, gender FROM ({LOAD_VIEWERS_SQL}) v WHERE gender LIKE 'M'"
+)
+VIEWERS_FIRST_FIVE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY userid, line_no) AS INTEGER) AS rank,
+       line_no, userid, age, gender, occupation, zipcode
+FROM ({LOAD_VIEWERS_SQL}) v ORDER BY userid, line_no LIMIT 5
+"""

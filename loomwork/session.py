@@ -18,15 +18,24 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``; fails when none is configured.
+
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not root:
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            root = current.rsplit("/", 1)[0]
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: loomwork keeps fitted state and job "
             "outputs in that shared folder"
         )
+    if root.startswith("file:"):
+        root = root[len("file:"):]
     return root.rstrip("/")
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Written for NULL so that empty strings (written as "") read back as empty strings.
+NULL_MARKER = "\\N"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV folder; fails if ``path`` exists. Values are written untrimmed."""
@@ -12,6 +15,7 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("header", False)
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
+       .option("nullValue", NULL_MARKER)
        .csv(path))
 
 
@@ -21,6 +25,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("header", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", NULL_MARKER)
             .option("mode", "FAILFAST")
             .csv(path))
 
