@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.functions.vectors import literal_array
-from loomwork.session import collect_bounded
 
 #: Widest vector whose per-slot statistics are collected to the driver.
 MAX_WIDTH = 1_000_000
@@ -26,20 +25,36 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def slot_stats(df: DataFrame, col: str) -> list:
-    """Per-slot ``count, min, max, max_abs, stddev`` (sample), ordered by slot."""
-    per = df.select(F.posexplode(col).alias("slot", "v")).groupBy("slot").agg(
-        F.min("v").alias("lo"),
-        F.max("v").alias("hi"),
-        F.max(F.abs("v")).alias("max_abs"),
-        F.stddev_samp("v").alias("std"),
-    )
-    return sorted(collect_bounded(per, MAX_WIDTH, "vector slot statistics"), key=lambda r: r["slot"])
+def vector_width(df: DataFrame, col: str) -> int:
+    """Largest number of slots in ``col``."""
+    w = df.agg(F.max(F.size(col))).first()[0]
+    if w is None or w > MAX_WIDTH:
+        raise ValueError(f"vector width {w} is empty or above {MAX_WIDTH}")
+    return int(w)
+
+
+def slot_stats(df: DataFrame, col: str, width: int | None = None) -> list[dict]:
+    """Per-slot ``lo, hi, max_abs, std`` (sample) in one aggregation pass, ordered by slot.
+
+    Every slot gets its own partial aggregates, so the pass neither explodes
+    rows nor shuffles more than one partial row per task.
+    """
+    width = width if width is not None else vector_width(df, col)
+    v = F.col(col)
+    aggs = []
+    for k in range(width):
+        x = F.get(v, k)
+        aggs += [F.min(x), F.max(x), F.max(F.abs(x)), F.stddev_samp(x)]
+    row = df.agg(*aggs).first()
+    return [
+        {"slot": k, "lo": row[4 * k], "hi": row[4 * k + 1], "max_abs": row[4 * k + 2], "std": row[4 * k + 3]}
+        for k in range(width)
+    ]
 
 
-def min_max_scale(df: DataFrame, col: str, out: str, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
+def min_max_scale(df: DataFrame, col: str, out: str, lo: float = 0.0, hi: float = 1.0, width: int | None = None) -> DataFrame:
     """Rescale each slot to ``[lo, hi]``; a constant slot becomes the midpoint."""
-    st = slot_stats(df, col)
+    st = slot_stats(df, col, width)
     mins = literal_array([r["lo"] for r in st])
     rng = literal_array([r["hi"] - r["lo"] for r in st])
     expr = F.transform(
@@ -49,16 +64,16 @@ def min_max_scale(df: DataFrame, col: str, out: str, lo: float = 0.0, hi: float
     return df.withColumn(out, expr)
 
 
-def max_abs_scale(df: DataFrame, col: str, out: str) -> DataFrame:
+def max_abs_scale(df: DataFrame, col: str, out: str, width: int | None = None) -> DataFrame:
     """Divide each slot by its largest absolute value (an all-zero slot stays 0)."""
-    st = slot_stats(df, col)
+    st = slot_stats(df, col, width)
     m = literal_array([r["max_abs"] for r in st])
     return df.withColumn(out, F.transform(col, lambda x, i: F.when(m[i] != 0, x / m[i]).otherwise(0.0)))
 
 
-def standard_scale(df: DataFrame, col: str, out: str) -> DataFrame:
+def standard_scale(df: DataFrame, col: str, out: str, width: int | None = None) -> DataFrame:
     """Divide each slot by its sample standard deviation, without centring (constant slot -> 0)."""
-    st = slot_stats(df, col)
+    st = slot_stats(df, col, width)
     s = literal_array([r["std"] if r["std"] is not None and not math.isnan(r["std"]) else 0.0 for r in st])
     return df.withColumn(out, F.transform(col, lambda x, i: F.when(s[i] != 0, x / s[i]).otherwise(0.0)))
 

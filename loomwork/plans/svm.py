@@ -42,15 +42,15 @@ def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- transforms
 def svm_min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.min_max_scale(read_svm_vectors(spark, data_dir), "features", "scaled").select("line_no", "scaled")
+    return FT.min_max_scale(read_svm_vectors(spark, data_dir), "features", "scaled", width=WIDTH).select("line_no", "scaled")
 
 
 def svm_max_abs_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.max_abs_scale(read_svm_vectors(spark, data_dir), "features", "scaled").select("line_no", "scaled")
+    return FT.max_abs_scale(read_svm_vectors(spark, data_dir), "features", "scaled", width=WIDTH).select("line_no", "scaled")
 
 
 def svm_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FT.standard_scale(read_svm_vectors(spark, data_dir), "features", "scaled").select("line_no", "scaled")
+    return FT.standard_scale(read_svm_vectors(spark, data_dir), "features", "scaled", width=WIDTH).select("line_no", "scaled")
 
 
 def svm_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +126,7 @@ def svm_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------- PCA and tests
 def _scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    v = FT.standard_scale(read_svm_vectors(spark, data_dir), "features", "scaled")
+    v = FT.standard_scale(read_svm_vectors(spark, data_dir), "features", "scaled", width=WIDTH)
     return v.select("line_no", "label", to_vector("scaled").alias("vec"))
 
 

@@ -175,17 +175,16 @@ def parse_libsvm(lines: DataFrame, num_features: int = 20) -> DataFrame:
     fails the job. Absent slots are 0.0.
     """
     t = F.regexp_replace("line", r"\A[ \t]+|[ \t]+\z", "")
-    kept = lines.select("line_no", t.alias("t")).where((F.col("t") != "") & ~F.col("t").startswith("#"))
-    toks = kept.select("line_no", F.split("t", " +").alias("tok"))
+    data_line = (t != "") & ~t.startswith("#")
+    toks = lines.select("line_no", F.split(t, " +").alias("tok"), data_line.alias("data")).where("data")
     pairs = F.transform(
         F.slice("tok", 2, F.greatest(F.size("tok") - 1, F.lit(0))),
         lambda p: F.struct(
             F.regexp_extract(p, r"\A([0-9]+):", 1).try_cast("int").alias("i"),
             F.regexp_extract(p, r"\A[0-9]+:(.+)\z", 1).try_cast("double").alias("v"),
-            p.alias("raw"),
         ),
     )
-    with_pairs = toks.select("line_no", F.get(F.col("tok"), 0).alias("label_text"), pairs.alias("p"))
+    with_pairs = toks.select("line_no", "data", F.get(F.col("tok"), 0).alias("label_text"), pairs.alias("p"))
     ok = F.forall(
         F.col("p"),
         lambda x: x["i"].isNotNull() & x["v"].isNotNull() & (x["i"] >= 1) & (x["i"] <= num_features),
@@ -193,18 +192,24 @@ def parse_libsvm(lines: DataFrame, num_features: int = 20) -> DataFrame:
         F.sequence(F.lit(1), F.greatest(F.size("p") - 1, F.lit(1))),
         lambda k: (F.size("p") < 2) | (F.get(F.col("p"), k)["i"] > F.get(F.col("p"), k - 1)["i"]),
     )
+    # The failure fires only for data lines, whatever order the optimizer evaluates predicates in.
     fail = F.raise_error(F.concat(F.lit("malformed LIBSVM index tokens in line "), F.col("line_no").cast("string")))
     checked = with_pairs.select(
         "line_no",
         "label_text",
-        F.when(ok, F.col("p")).otherwise(fail.cast(with_pairs.schema["p"].dataType.simpleString())).alias("p"),
+        "data",
+        F.when(ok | ~F.col("data"), F.col("p")).otherwise(fail.cast(with_pairs.schema["p"].dataType.simpleString())).alias("p"),
     )
-    slot_map = F.map_from_arrays(F.transform("p", lambda x: x["i"]), F.transform("p", lambda x: x["v"]))
-    features = F.transform(
-        F.sequence(F.lit(1), F.lit(num_features)), lambda k: F.coalesce(F.element_at(slot_map, k), F.lit(0.0))
+    slots = checked.select(
+        "line_no",
+        "label_text",
+        F.when(
+            F.col("data"), F.map_from_arrays(F.transform("p", lambda x: x["i"]), F.transform("p", lambda x: x["v"]))
+        ).alias("m"),
     )
+    features = F.array(*[F.coalesce(F.element_at("m", k), F.lit(0.0)) for k in range(1, num_features + 1)])
     label = F.col("label_text").cast("double")
-    return checked.select("line_no", label.alias("label"), features.alias("features"))
+    return slots.select("line_no", label.alias("label"), features.alias("features"))
 
 
 # ------------------------------------------------------------------ reviews
