@@ -52,18 +52,32 @@ def prefix_tree_pattern(words) -> str:
             node = node.setdefault(ch, {})
         node[end] = True
 
+    def branch(ch: str, child: dict) -> str:
+        rest = ""
+        if any(k != end for k in child):
+            inner = body(child)
+            rest = f"(?:{inner})?" if end in child else f"(?:{inner})"
+        return _escape(ch) + rest
+
     def body(node: dict) -> str:
-        alts = []
-        for ch in sorted(k for k in node if k != end):
-            child = node[ch]
-            rest = ""
-            if any(k != end for k in child):
-                inner = body(child)
-                rest = f"(?:{inner})?" if end in child else f"(?:{inner})"
-            alts.append(_escape(ch) + rest)
-        return "|".join(alts)
-
-    return body(root)
+        return "|".join(branch(ch, node[ch]) for ch in sorted(k for k in node if k != end))
+
+    # The regex engine tries alternatives one by one, so the first characters
+    # are grouped into code-point blocks, each behind a constant-time range
+    # check; a position then costs about (blocks + words in its block) tests
+    # instead of one test per distinct first character.
+    blocks: dict[int, list[str]] = {}
+    for ch in sorted(k for k in root if k != end):
+        blocks.setdefault(ord(ch) >> _BLOCK_BITS, []).append(ch)
+    groups = []
+    for b, chars in sorted(blocks.items()):
+        lo, hi = b << _BLOCK_BITS, ((b + 1) << _BLOCK_BITS) - 1
+        alts = "|".join(branch(ch, root[ch]) for ch in chars)
+        groups.append("(?=[\\x{%x}-\\x{%x}])(?:%s)" % (lo, hi, alts))
+    return "|".join(groups)
+
+
+_BLOCK_BITS = 7
 
 
 def dictionary_words(lexicon: DataFrame, col: str = "word") -> list[str]:

@@ -30,7 +30,7 @@ from loomwork.functions.vectors import to_array, vector_to_map
 from loomwork.operators import metrics as M
 from loomwork.operators import segmentation as S
 from loomwork.operators import text as T
-from loomwork.session import collect_bounded, spread, state_path
+from loomwork.session import collect_bounded, cut_lineage, spread, state_path
 from loomwork.sources.parsers import parse_news, parse_news_codes
 from loomwork.sources.tables import read_table
 
@@ -117,40 +117,54 @@ class NewsPreprocessor:
         return cls(labels, vocab, pattern, T.stop_word_list(stop_words))
 
     # --- application
-    def transform(self, lines: DataFrame) -> DataFrame:
-        """``line_no, label, label_index, counts (ML vector), features (map)`` for kept articles."""
-        terms = filtered_terms(parse_news(lines), self.pattern)
-        clean = T.remove_stop_words(terms, "terms", self.stop_words)
+    def terms(self, lines: DataFrame) -> DataFrame:
+        """``line_no, label, terms``: parsed, segmented, filtered and stop-word-free articles."""
+        return clean_terms(parse_news(lines), self.pattern, self.stop_words)
+
+    def featurize(self, terms: DataFrame) -> DataFrame:
+        """``line_no, label, label_index, counts (ML vector), features (map)`` from article terms."""
         indexer = self.labels.copy()
         indexer.setInputCol("label").setOutputCol("label_index").setHandleInvalid("error")
-        indexed = indexer.transform(clean)
+        indexed = indexer.transform(terms)
         vec = self.vocabulary.copy()
         vec.setInputCol("terms").setOutputCol("counts")
         out = vec.transform(indexed)
         return out.select("line_no", "label", "label_index", "counts", vector_to_map("counts").alias("features"))
 
+    def transform(self, lines: DataFrame) -> DataFrame:
+        """Featurize raw news lines (kept articles only)."""
+        return self.featurize(self.terms(lines))
+
 
-def fit_preprocessor(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, stop_words: DataFrame,
-                     state_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Fit label index and pruned vocabulary on ``lines`` and store both (overwriting).
+def clean_terms(articles: DataFrame, pattern: str, stop_words: list[str]) -> DataFrame:
+    """Segmented, length-filtered terms without stop words; articles left short are dropped."""
+    return T.remove_stop_words(filtered_terms(articles, pattern), "terms", stop_words)
 
-    Returns ``(label_index_table, vocabulary_table)``.
+
+def fit_preprocessor(spark: SparkSession, articles: DataFrame, terms: DataFrame, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fit the label index on ``articles`` and the pruned vocabulary on their ``terms``; store both.
+
+    Returns ``(label_index_table, vocabulary_table)``; stored state replaces earlier versions.
     """
-    articles = parse_news(lines)
     labels = label_index_table(articles)
     label_rows = labels.orderBy("label_index").collect()
     indexer = StringIndexerModel.from_labels(
         [r["label"] for r in label_rows], inputCol="label", outputCol="label_index", handleInvalid="error"
     )
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
-    terms = filtered_terms(articles, pattern)
-    clean = T.remove_stop_words(terms, "terms", T.stop_word_list(stop_words))
-    vocab = pruned_vocabulary(clean)
+    vocab = pruned_vocabulary(terms)
     vocab_model = T.vocabulary_model(vocab, "terms", "counts", VOCAB_SIZE)
     NewsPreprocessor.save_state(state_dir, indexer, vocab_model)
     return labels, vocab
 
 
+def segmented_once(lines: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(articles, terms)`` of ``lines``; terms are checkpointed so fitting and featurizing segment once."""
+    articles = parse_news(lines)
+    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
+    terms = cut_lineage(clean_terms(articles, pattern, T.stop_word_list(stop_words)))
+    return articles, terms
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     return (
         spread(read_table(spark, data_dir, "news_lines")),
@@ -285,18 +299,20 @@ def news_preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit + store the preprocessor on the whole feed; emit ``line_no, label, label_index, features``."""
     lines, lexicon, stop_words = _inputs(spark, data_dir)
     state = default_state_dir(spark, data_dir, "full")
-    fit_preprocessor(spark, lines, lexicon, stop_words, state)
+    articles, terms = segmented_once(lines, lexicon, stop_words)
+    fit_preprocessor(spark, articles, terms, state)
     pre = NewsPreprocessor.load(spark, state, lexicon, stop_words)
-    return pre.transform(lines).select("line_no", "label", "label_index", "features")
+    return pre.featurize(terms).select("line_no", "label", "label_index", "features")
 
 
 def prepare_split(spark: SparkSession, data_dir: str) -> tuple[NewsPreprocessor, DataFrame, DataFrame, str]:
     """Fit/store state on training lines, reload it, and featurize both sides of the split."""
     lines, lexicon, stop_words = _inputs(spark, data_dir)
     state = default_state_dir(spark, data_dir, "train")
-    fit_preprocessor(spark, training(lines), lexicon, stop_words, state)
+    articles, train_terms = segmented_once(training(lines), lexicon, stop_words)
+    fit_preprocessor(spark, articles, train_terms, state)
     pre = NewsPreprocessor.load(spark, state, lexicon, stop_words)
-    return pre, pre.transform(training(lines)), pre.transform(held_out(lines)), state
+    return pre, pre.featurize(train_terms), pre.transform(held_out(lines)), state
 
 
 def news_preprocess_apply(spark: SparkSession, data_dir: str) -> DataFrame:
