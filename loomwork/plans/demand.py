@@ -168,7 +168,7 @@ def demand_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating each deterministic job's result.
+# DuckDB SQL stating each deterministic job's result.
 def _typed_sql_col(c: str, alias: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST(trim({c}) AS DOUBLE) END AS {alias}")

@@ -111,7 +111,7 @@ class NewsPreprocessor:
         try:
             labels = StringIndexerModel.load(f"{state_dir}/label_index")
             vocab = CountVectorizerModel.load(f"{state_dir}/vocabulary")
-        except Exception as exc:  # noqa: BLE001 - re-raised with context
+        except Exception as exc:
             raise RuntimeError(f"stored news preprocessor state is missing or unreadable under {state_dir}") from exc
         pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
         return cls(labels, vocab, pattern, T.stop_word_list(stop_words))
@@ -355,7 +355,7 @@ def load_classifier(state_dir: str, kind: str):
     _, cls = _MODEL_KINDS[kind]
     try:
         return cls.load(f"{state_dir}/{kind}")
-    except Exception as exc:  # noqa: BLE001 - re-raised with context
+    except Exception as exc:
         raise RuntimeError(f"stored {kind} news classifier is missing under {state_dir}") from exc
 
 
@@ -412,7 +412,7 @@ def news_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_stored(spark, held_out(lines), lexicon, stop_words, state)
 
 
-# Reference SQL (DuckDB) stating each deterministic job's result.
+# DuckDB SQL stating each deterministic job's result.
 NEWS_PARSE_LABEL_SQL = """
 WITH s AS (SELECT line_no, string_split(regexp_replace(line, 'ï+$', ''), 'ï') AS f FROM news_lines),
 c AS (SELECT line_no, f, string_split(f[1], '|')[-1] AS category FROM s WHERE len(f) >= 4),

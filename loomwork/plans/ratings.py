@@ -184,7 +184,7 @@ def tune_als_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_als(spark, data_dir, UNCONSTRAINED_GRID, False)
 
 
-# Reference SQL (DuckDB) stating each deterministic job's result.
+# DuckDB SQL stating each deterministic job's result.
 PARSE_RATINGS_SQL = """
 WITH s AS (SELECT line_no, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f FROM rating_lines)
 SELECT line_no, CAST(f[1] AS INTEGER) AS user_id, CAST(f[2] AS INTEGER) AS movie_id,

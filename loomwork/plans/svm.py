@@ -232,7 +232,7 @@ def svm_linear_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-# Reference SQL (DuckDB) stating each deterministic job's result.
+# DuckDB SQL stating each deterministic job's result.
 READ_SVM_VECTORS_SQL = """
 WITH t AS (SELECT line_no, trim(line) AS t FROM svm_lines),
 k AS (SELECT line_no, string_split_regex(t, ' +') AS tok FROM t WHERE t <> '' AND NOT starts_with(t, '#')),

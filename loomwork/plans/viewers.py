@@ -39,7 +39,7 @@ def viewers_first_five(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_rows(load_viewers(spark, data_dir), 5, ["userid", "line_no"])
 
 
-# Reference SQL (DuckDB) stating each job's result over the raw line table.
+# DuckDB SQL stating each job's result over the raw line table.
 LOAD_VIEWERS_SQL = """
 WITH s AS (SELECT line_no, string_split(regexp_replace(line, ',+$', ''), ',') AS f FROM viewer_lines)
 SELECT line_no, CAST(f[1] AS INTEGER) AS userid, CAST(f[2] AS INTEGER) AS age,
