@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from loomwork.llm.decontaminate import find_passages
+from loomwork.llm.lines import drop_repeated_lines
+from loomwork.llm.mixing import cyclic_weights, mix_sources
 from loomwork.llm.simhash import simhash_components
 from loomwork.sources.tables import read_table
 
@@ -11,3 +15,29 @@ from loomwork.sources.tables import read_table
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, fingerprints within 2 bits."""
     return simhash_components(read_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line counts and a digest of every document's text without lines that earlier documents hold."""
+    kept = drop_repeated_lines(read_table(spark, data_dir, "documents"), min_chars=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a 10-word passage of a benchmark item, and those items."""
+    found = find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken from every document when sources weigh 3, 1, 2 in turn and share 150% of all words."""
+    docs = read_table(spark, data_dir, "documents")
+    mixed = mix_sources(docs, cyclic_weights(docs, [3, 1, 2]), share=1.5, most=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
