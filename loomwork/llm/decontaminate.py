@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.words import alphanumeric_words, lower_ascii
+from loomwork.llm.words import alphanumeric_words, bind, lower_ascii
 
 
 def winnowed(hashes: Column, length: int) -> Column:
@@ -23,9 +23,7 @@ def winnowed(hashes: Column, length: int) -> Column:
         return F.transform(starts, lambda i: F.least(*(F.get(grams, i + j) for j in range(window))) if window > 1 else F.get(grams, i))
 
     grams = F.transform(F.sequence(F.lit(0), F.size(hashes) - k), lambda i: F.xxhash64(*(F.get(hashes, i + j) for j in range(k))))
-    # A one-element transform names the k-grams, so that they are computed once.
-    once = F.element_at(F.transform(F.array(grams), smallest), 1)
-    return F.when(F.size(hashes) >= length, F.array_distinct(once))
+    return F.when(F.size(hashes) >= length, F.array_distinct(bind(grams, smallest)))
 
 
 def _prints(rows: DataFrame, keys: list[str], lengths: list[int]) -> DataFrame:

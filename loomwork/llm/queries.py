@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loomwork.llm.decontaminate import find_passages
 from loomwork.llm.lines import drop_repeated_lines
 from loomwork.llm.mixing import cyclic_weights, mix_sources
+from loomwork.llm.quality import apply_quality_rules
 from loomwork.llm.simhash import simhash_components
 from loomwork.sources.tables import read_table
 
@@ -41,3 +42,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     mixed = mix_sources(docs, cyclic_weights(docs, [3, 1, 2]), share=1.5, most=2)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, distances from the corpus's own references and the verdict for every document."""
+    return apply_quality_rules(read_table(spark, data_dir, "documents"), min_words=50)

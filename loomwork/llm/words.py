@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,8 @@ def alphanumeric_words(text: Column) -> Column:
 def spaced_words(text: Column) -> Column:
     """Runs of anything but ASCII white space; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` where ``value`` is computed once, also if ``use`` reads it for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
