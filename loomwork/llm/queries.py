@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from loomwork.llm.lines import drop_repeated_lines
 from loomwork.llm.mixing import cyclic_weights, mix_sources
 from loomwork.llm.quality import apply_quality_rules
 from loomwork.llm.simhash import simhash_components
+from loomwork.llm.tokens import read_token_ids, with_starts, write_token_ids
+from loomwork.session import cut_lineage, fresh_output_path
 from loomwork.sources.tables import read_table
 
 
@@ -47,3 +51,27 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances from the corpus's own references and the verdict for every document."""
     return apply_quality_rules(read_table(spark, data_dir, "documents"), min_words=50)
+
+
+def encoded_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids, read the files back and return each document's place and checksum.
+
+    ``tokenizer`` is a tokenizer file on the driver, by default the 50,000-token byte-level
+    one in the folder that ``TOKENIZER_DIR`` names. Token 2 ends each document.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    path = fresh_output_path(spark, "token-ids")
+    write_token_ids(docs, path, model, end_id=2)
+    stored = read_token_ids(spark, path)
+    sizes = stored.select(
+        "part", "file", "before", "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+    return with_starts(cut_lineage(sizes)).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def token_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, length and checksum of every document's token ids, from the files that hold them."""
+    return encoded_corpus(spark, read_table(spark, data_dir, "documents"))
