@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.decontaminate import find_passages
+from loomwork.llm.language import add_language, fit_language_model
 from loomwork.llm.lines import drop_repeated_lines
 from loomwork.llm.mixing import cyclic_weights, mix_sources
 from loomwork.llm.quality import apply_quality_rules
+from loomwork.llm.samples import held_out
 from loomwork.llm.simhash import simhash_components
 from loomwork.llm.tokens import read_token_ids, with_starts, write_token_ids
 from loomwork.session import cut_lineage, fresh_output_path
@@ -75,3 +77,11 @@ def encoded_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str | None =
 def token_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start, length and checksum of every document's token ids, from the files that hold them."""
     return encoded_corpus(spark, read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of them by id is held out from training."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))
+    model = fit_language_model(docs.where("not held_out"), training_docs=20_000)
+    found = add_language(docs.select("doc_id", "held_out", "text"), model)
+    return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
