@@ -15,6 +15,7 @@ from loomwork.llm.quality import apply_quality_rules
 from loomwork.llm.samples import held_out
 from loomwork.llm.simhash import simhash_components
 from loomwork.llm.tokens import read_token_ids, with_starts, write_token_ids
+from loomwork.llm.toxicity import add_toxicity, fit_toxicity_model
 from loomwork.session import cut_lineage, fresh_output_path
 from loomwork.sources.tables import read_table
 
@@ -85,3 +86,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_language_model(docs.where("not held_out"), training_docs=20_000)
     found = add_language(docs.select("doc_id", "held_out", "text"), model)
     return found.select("doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them by id is held out from training."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out(F.col("doc_id"), 5, 0))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    scored = add_toxicity(docs, fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id")), name="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
