@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loomwork.llm.decontaminate import find_passages
 from loomwork.llm.language import add_language, fit_language_model
+from loomwork.llm.licenses import scan_licenses
 from loomwork.llm.lines import drop_repeated_lines
 from loomwork.llm.mixing import cyclic_weights, mix_sources
 from loomwork.llm.quality import apply_quality_rules
@@ -94,3 +95,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     scored = add_toxicity(docs, fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id")), name="score")
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, first and last place of licence names in every document, and the labels of all statements."""
+    found = scan_licenses(read_table(spark, data_dir, "documents"))
+    names = F.filter("places", lambda p: p["is_name"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    starts = F.transform(names, lambda p: p["start"].cast("long"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(names).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(names).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: p["part"])), F.lit(0.0)).alias("score"),
+    )
