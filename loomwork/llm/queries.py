@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.llm.decontaminate import find_passages
+from loomwork.llm.html import extract_main_text, fit_block_labeller
 from loomwork.llm.language import add_language, fit_language_model
 from loomwork.llm.licenses import scan_licenses
 from loomwork.llm.lines import drop_repeated_lines
@@ -113,3 +114,10 @@ def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("places")).alias("labels"),
         F.coalesce(F.array_max(F.transform("places", lambda p: p["part"])), F.lit(0.0)).alias("score"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = extract_main_text(pages, fit_block_labeller(pages))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
