@@ -10,9 +10,11 @@ decompresses that frame only; any zstandard tool can unpack the file as a whole.
 from __future__ import annotations
 
 import json
+import os
 import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,18 +35,34 @@ _NO_ID = -(1 << 63)
 _PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-def id_encoder(tokenizer_json: str, remembered: int = 1_000_000) -> Callable[[Iterable[str]], Iterator[bytes]]:
+def _together(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
+    """Neighbouring texts in lists of about so many characters."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= characters:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+@lru_cache(maxsize=1)
+def id_encoder(tokenizer_json: str, remembered: int = 300_000) -> Callable[[Iterable[str]], Iterator[bytes]]:
     """A function from texts to their token ids (little-endian, 32 bits), without special tokens.
 
     Strings of special tokens inside a text are ordinary text. With a plain byte-level
-    tokenizer each distinct piece is encoded once and remembered, up to ``remembered``
-    pieces; other tokenizers encode every text as a whole.
+    tokenizer each distinct piece is encoded once and remembered, up to about
+    ``remembered`` pieces, also for later tasks of the same Python worker; other tokenizers
+    encode every text as a whole.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    made = json.loads(tokenizer.to_str())
+    made = json.loads(tokenizer_json)
     cut = made["pre_tokenizer"] or {}
     by_piece = made["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
     known: dict[str, bytes] = {}
@@ -53,17 +71,17 @@ def id_encoder(tokenizer_json: str, remembered: int = 1_000_000) -> Callable[[It
         return (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def encode(texts: Iterable[str]) -> Iterator[bytes]:
-        for text in texts:
+        for group in _together(texts):
             if not by_piece:
-                yield from encoded([text])
+                yield from encoded(group)
                 continue
-            pieces = _PIECES.findall(text)
-            if new := list(set(pieces).difference(known)):
-                if len(known) > remembered:
-                    known.clear()
-                    new = list(set(pieces))
-                known.update(zip(new, encoded(new)))
-            yield b"".join(map(known.__getitem__, pieces))
+            pieces = [_PIECES.findall(text) for text in group]
+            if len(known) > remembered:
+                known.clear()
+            new = list(set().union(*pieces).difference(known))
+            known.update(zip(new, encoded(new)))
+            for own in pieces:
+                yield b"".join(map(known.__getitem__, own))
 
     return encode
 
@@ -111,7 +129,7 @@ def write_token_ids(
     end_id: int | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
-    file_bytes: int = 32_000_000,
+    file_bytes: int = 16_000_000,
 ) -> None:
     """Encode every text, add ``end_id`` and write the ids in ascending order of document id to a new folder.
 
