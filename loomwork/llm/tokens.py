@@ -32,7 +32,9 @@ _DOC_IDS, _SEEK_TABLE, _SEEKABLE = 0x184D2A51, 0x184D2A5E, 0x8F92EAB1
 #: Stands for a missing document id.
 _NO_ID = -(1 << 63)
 #: How byte-level BPE tokenizers cut a text; merges never cross these cuts.
-_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+_CUTS = r" ?{letter}++|'(?:[stmd]|re|ve|ll)| ?{digit}++| ?[^\s{both}]++|\s+(?!\S)|\s+"
+_PIECES = regex.compile(_CUTS.format(letter=r"\p{L}", digit=r"\p{N}", both=r"\p{L}\p{N}"))
+_ASCII_PIECES = re.compile(_CUTS.format(letter="[A-Za-z]", digit="[0-9]", both="A-Za-z0-9"), re.ASCII)
 
 
 def _together(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
@@ -49,7 +51,7 @@ def _together(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[lis
 
 
 @lru_cache(maxsize=1)
-def id_encoder(tokenizer_json: str, remembered: int = 300_000) -> Callable[[Iterable[str]], Iterator[bytes]]:
+def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iterable[str]], Iterator[bytes]]:
     """A function from texts to their token ids (little-endian, 32 bits), without special tokens.
 
     Strings of special tokens inside a text are ordinary text. With a plain byte-level
@@ -75,7 +77,7 @@ def id_encoder(tokenizer_json: str, remembered: int = 300_000) -> Callable[[Iter
             if not by_piece:
                 yield from encoded(group)
                 continue
-            pieces = [_PIECES.findall(text) for text in group]
+            pieces = [(_ASCII_PIECES if text.isascii() else _PIECES).findall(text) for text in group]
             if len(known) > remembered:
                 known.clear()
             new = list(set().union(*pieces).difference(known))

@@ -16,7 +16,7 @@ from loomwork.session import fresh_output_path
 
 _FOLDER = os.environ["TOKENIZER_DIR"]
 _TEXTS = [
-    "The cat's  on\n\n the mat.  ", None, "", "ÀÉ 漢字 x²½ ３4 🙂   _a__b ", "<|endoftext|> is text", "I'LL we'll\t\tgo \r\n",
+    "The cat's  on\n\n the mat.  ", "it's \x1c\x1f12ab--  'tis\x0b\x0c x", None, "", "ÀÉ 漢字 x²½ ３4 🙂   _a__b ", "<|endoftext|> is text", "I'LL we'll\t\tgo \r\n",
     "long words here " * 20_000, "a\x00b\x1f", "The cat's  on\n\n the mat.  ", "́combining é l'été",
 ]
 
@@ -29,7 +29,7 @@ def _ids(name, text):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_written_ids_are_read_back(spark, name):
-    rows = [(7 * i % 10, t, "x", 1) for i, t in enumerate(_TEXTS)]
+    rows = [(7 * i % 11, t, "x", 1) for i, t in enumerate(_TEXTS)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, value string, part int").repartition(3)
     path = fresh_output_path(spark, "tokens-test")
     with open(os.path.join(_FOLDER, name), encoding="utf-8") as file:
@@ -40,7 +40,7 @@ def test_written_ids_are_read_back(spark, name):
 
 
 def test_places_follow_ascending_ids(spark):
-    rows = [(7 * i % 10, t) for i, t in enumerate(_TEXTS)] + [(3, "same id"), (3, "same id"), (None, "no id")]
+    rows = [(7 * i % 11, t) for i, t in enumerate(_TEXTS)] + [(3, "same id"), (3, "same id"), (None, "no id")]
     got = sorted((tuple(r) for r in encoded_corpus(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=lambda r: r[1])
     start, expected = 0, []
     for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or "")):
