@@ -9,6 +9,7 @@ passage, so a single insult counts in a text of any length.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -115,7 +116,7 @@ def fit_texts(texts: Iterable[str], labels: Iterable[int], seed: int = 7, epochs
     text and the worst ones of the others train on, because a toxic text is mostly clean.
     """
     known: dict[str, int] = {}
-    grams: list[int] = []
+    buckets = array("i")
     ends = [0]
     docs: list[list[np.ndarray]] = []
     labels = np.array([int(y) for y in labels])
@@ -124,14 +125,14 @@ def fit_texts(texts: Iterable[str], labels: Iterable[int], seed: int = 7, epochs
         for word in _WORD.findall((text or "").lower()):
             if word not in known:
                 known[word] = len(known)
-                grams += subword_buckets(word)
-                ends.append(len(grams))
+                buckets.extend(subword_buckets(word))
+                ends.append(len(buckets))
             ids.append(known[word])
-        ids = np.array(ids, dtype=np.int64)
+        ids = np.array(ids, dtype=np.int32)
         docs.append([np.unique(ids[i : i + _PASSAGE]) for i in _passage_starts(len(ids))] if len(ids) else [])
     if len(set(labels[[bool(d) for d in docs]])) < 2:
         return ToxicityModel(np.zeros(_BUCKETS, np.float32), 0.0, 10.0 if len(labels) and labels.mean() > 0.5 else -10.0)
-    grams, ends = np.array(grams), np.array(ends)
+    grams, ends = np.frombuffer(buckets, np.int32), np.array(ends)
     rng = np.random.default_rng(seed)
     state = {
         "vectors": np.zeros((_BUCKETS, _DIMENSIONS)), "output": rng.normal(0, 0.5, (_DIMENSIONS, 2)), "bias": np.zeros(2),
@@ -178,7 +179,7 @@ def _calibrated(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def fit_toxicity_model(
     docs: DataFrame, label_col: str = "toxic", text_col: str = "text", id_col: str = "doc_id",
-    toxic_docs: int = 2_500, other_docs: int = 3_500, longest: int = 50_000,
+    toxic_docs: int = 2_000, other_docs: int = 2_500, longest: int = 50_000,
 ) -> ToxicityModel:
     """Fit on an even sample of about ``toxic_docs`` toxic and ``other_docs`` other labelled texts.
 
@@ -191,8 +192,8 @@ def fit_toxicity_model(
     sample = bounded_sample(known.where("label = 1"), toxic_docs, F.col("id")).unionByName(
         bounded_sample(known.where("label = 0"), other_docs, F.col("id"))
     )
-    rows = sorted((r["text"], r["label"]) for r in sample.select("text", "label").collect())
-    return fit_texts([text for text, _ in rows], [label for _, label in rows])
+    rows = sorted((r["text"], r["label"]) for r in sample.select("text", "label").toLocalIterator())
+    return fit_texts((text for text, _ in rows), [label for _, label in rows])
 
 
 def add_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "toxicity") -> DataFrame:
