@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.vectors import literal_array
 
-#: Widest vector whose per-slot statistics are collected to the driver.
-MAX_WIDTH = 1_000_000
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,13 +25,13 @@ def _col(c) -> Column:
 def vector_width(df: DataFrame, col: str) -> int:
     """Largest number of slots in ``col``."""
     w = df.agg(F.max(F.size(col))).first()[0]
-    if w is None or w > MAX_WIDTH:
-        raise ValueError(f"vector width {w} is empty or above {MAX_WIDTH}")
+    if w is None:
+        raise ValueError("an empty table has no vector width")
     return int(w)
 
 
 def slot_stats(df: DataFrame, col: str, width: int | None = None) -> list[dict]:
-    """Per-slot ``lo, hi, max_abs, std`` (sample) in one aggregation pass, ordered by slot.
+    """Per-slot ``lo, hi, max_abs, std`` (sample) and ``mean`` in one aggregation pass, ordered by slot.
 
     Every slot gets its own partial aggregates, so the pass neither explodes
     rows nor shuffles more than one partial row per task.
@@ -44,10 +41,10 @@ def slot_stats(df: DataFrame, col: str, width: int | None = None) -> list[dict]:
     aggs = []
     for k in range(width):
         x = F.get(v, k)
-        aggs += [F.min(x), F.max(x), F.max(F.abs(x)), F.stddev_samp(x)]
+        aggs += [F.min(x), F.max(x), F.max(F.abs(x)), F.stddev_samp(x), F.avg(x)]
     row = df.agg(*aggs).first()
     return [
-        {"slot": k, "lo": row[4 * k], "hi": row[4 * k + 1], "max_abs": row[4 * k + 2], "std": row[4 * k + 3]}
+        dict(zip(("slot", "lo", "hi", "max_abs", "std", "mean"), (k, *row[5 * k : 5 * k + 5])))
         for k in range(width)
     ]
 
@@ -78,6 +75,22 @@ def standard_scale(df: DataFrame, col: str, out: str, width: int | None = None)
     return df.withColumn(out, F.transform(col, lambda x, i: F.when(s[i] != 0, x / s[i]).otherwise(0.0)))
 
 
+def standardize(df: DataFrame, col: str, out: str, width: int | None = None) -> DataFrame:
+    """Subtract each slot's mean and divide by its sample standard deviation (constant slot -> 0)."""
+    st = slot_stats(df, col, width)
+    m = literal_array([r["mean"] if r["mean"] is not None else 0.0 for r in st])
+    s = literal_array([r["std"] if r["std"] is not None and not math.isnan(r["std"]) else 0.0 for r in st])
+    return df.withColumn(out, F.transform(col, lambda x, i: F.when(s[i] != 0, (x - m[i]) / s[i]).otherwise(0.0)))
+
+
+def inverse_dct(c, width: int) -> Column:
+    """The ``width``-slot vector whose orthonormal DCT-II is the given one."""
+    scale = [math.sqrt((1.0 if k == 0 else 2.0) / width) for k in range(width)]
+    basis = [[scale[k] * math.cos(math.pi * (n + 0.5) * k / width) for k in range(width)] for n in range(width)]
+    dot = lambda row: F.aggregate(F.zip_with(_col(c), literal_array(row), lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    return F.array(*map(dot, basis))
+
+
 def normalize(c, p: float) -> Column:
     """Scale the vector to unit Lp norm (p = 1, 2 or inf); a zero vector is unchanged."""
     v = _col(c)

@@ -17,10 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomwork.session import bounded_broadcast, collect_bounded
-
-#: Largest dictionary compiled into a segmentation pattern.
-DICTIONARY_LIMIT = 500_000
 
 # Spaces that separate tokens and never belong to one: ASCII white space and
 # the ideographic space U+3000.
@@ -81,12 +77,9 @@ _BLOCK_BITS = 7
 
 
 def dictionary_words(lexicon: DataFrame, col: str = "word") -> list[str]:
-    """Distinct non-NULL, non-empty words of a lexicon table (bounded)."""
-    rows = collect_bounded(
-        lexicon.select(col).where(F.col(col).isNotNull() & (F.col(col) != "")).distinct(),
-        DICTIONARY_LIMIT,
-        "segmentation dictionary",
-    )
+    """Distinct non-empty words of a lexicon table that can be tokens: those without white space."""
+    words = lexicon.select(col).where((F.col(col) != "") & ~F.col(col).rlike(f"[{_SPACE_CLASS}]"))
+    rows = words.distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -107,13 +100,10 @@ def index_terms(docs: DataFrame, key: str, col: str, lexicon: DataFrame, word_co
     """Every occurrence of every dictionary word: ``key, offset, word, length``.
 
     Offsets and lengths are in code points. Each (offset, candidate length)
-    substring is looked up in the distinct dictionary through a hash join; the
-    dictionary side is broadcast only under a checked size.
+    substring is looked up in the distinct dictionary through a join.
     """
     words = lexicon.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
-    lengths = sorted(
-        r[0] for r in collect_bounded(words.select(F.length("word").alias("n")).distinct(), 10_000, "word lengths")
-    )
+    lengths = sorted(r[0] for r in words.select(F.length("word").alias("n")).distinct().collect())
     if not lengths:
         return docs.sparkSession.createDataFrame([], f"{key} bigint, offset int, word string, length int")
     lens = F.array(*[F.lit(n) for n in lengths])
@@ -130,7 +120,7 @@ def index_terms(docs: DataFrame, key: str, col: str, lexicon: DataFrame, word_co
         )
     )
     cands = chars.select(key, F.inline(per_doc))
-    hits = cands.join(bounded_broadcast(words), "word")
+    hits = cands.join(words, "word")
     return hits.select(key, "offset", "word", F.length("word").alias("length"))
 
 
@@ -166,7 +156,7 @@ def tag_terms(df: DataFrame, key: str, col: str, lexicon: DataFrame, out: str =
     Terms are exploded with their positions, joined to the per-word best tag and
     gathered back per row in position order.
     """
-    tags = bounded_broadcast(best_tags(lexicon))
+    tags = best_tags(lexicon)
     exploded = df.select(key, F.posexplode(col).alias("pos", "word"))
     tagged = exploded.join(tags, "word", "left").select(
         key, "pos", F.when(F.col("tag").isNull(), F.col("word")).otherwise(F.concat_ws("/", "word", "tag")).alias("t")

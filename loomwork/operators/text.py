@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.strings import JAVA_WHITESPACE
 from loomwork.functions.vectors import vector_to_map
-from loomwork.session import bounded_broadcast, collect_bounded
-
-#: Largest stop-word list shipped to tasks.
-STOP_WORD_LIMIT = 1_000_000
 
 
 def _col(c) -> Column:
@@ -58,8 +54,8 @@ def ngrams(c, n: int = 6) -> Column:
 
 
 def stop_word_list(stop_words: DataFrame, col: str = "word") -> list[str]:
-    """The distinct stop words, as stored (not trimmed); bounded in size."""
-    rows = collect_bounded(stop_words.select(col).where(F.col(col).isNotNull()).distinct(), STOP_WORD_LIMIT, "stop-word list")
+    """The distinct stop words, as stored (not trimmed)."""
+    rows = stop_words.select(col).where(F.col(col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
@@ -87,13 +83,13 @@ def tf_idf(df: DataFrame, key: str, col: str) -> DataFrame:
     """Per (row, distinct term): tf, idf = ln((N + 1) / (df + 1)) and tf * idf.
 
     N counts every row of ``df``; document frequencies come from one aggregate
-    over the (row, term) table and are broadcast only under a checked size.
+    over the (row, term) table.
     """
     tf = term_frequencies(df, key, col)
     n_docs = df.count()
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("dfreq"))
     idf = dfreq.select("term", F.log((F.lit(n_docs) + 1.0) / (F.col("dfreq") + 1.0)).alias("idf"))
-    joined = tf.join(bounded_broadcast(idf), "term")
+    joined = tf.join(idf, "term")
     return joined.select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
@@ -120,7 +116,7 @@ def ranked_vocabulary(terms: DataFrame, vocab_size: int, min_docs: int = 1) -> D
 
 def vocabulary_model(vocab: DataFrame, input_col: str, output_col: str, limit: int) -> CountVectorizerModel:
     """A CountVectorizerModel whose slot i is the term with ``term_index`` i (bounded size)."""
-    rows = collect_bounded(vocab.select("term_index", "term"), limit, "vocabulary")
+    rows = vocab.where(F.col("term_index") < limit).select("term_index", "term").collect()
     terms = [t for _, t in sorted((r[0], r[1]) for r in rows)]
     return CountVectorizerModel.from_vocabulary(terms, inputCol=input_col, outputCol=output_col)
 

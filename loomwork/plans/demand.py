@@ -4,7 +4,7 @@ quantile buckets, formula features, and linear / tree regressions of demand.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import OneHotEncoder, RFormula, SQLTransformer, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler, VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +99,11 @@ def demand_formula_features(spark: SparkSession, data_dir: str) -> DataFrame:
         "instant", F.col("weathersit").alias("weathersit"), decimal_or_null("hr").alias("hr"),
         decimal_or_null("cnt").alias("cnt"),
     ).where(F.col("weathersit").isNotNull() & F.col("hr").isNotNull() & F.col("cnt").isNotNull())
-    rf = RFormula(formula="cnt ~ weathersit + hr", featuresCol="f", labelCol="label",
-                  stringIndexerOrderType="frequencyDesc")
-    out = rf.fit(rows).transform(rows)
-    return out.select("instant", F.col("label").cast("double"), to_array("f").alias("features"))
+    # Levels by number of rows, ties by text; the last one has no slot of its own.
+    levels = [r["weathersit"] for r in rows.groupBy("weathersit").count().orderBy(F.desc("count"), "weathersit").collect()]
+    slots = [F.when(F.col("weathersit") == level, 1.0).otherwise(0.0) for level in levels[:-1]]
+    features = F.array(*slots, F.col("hr").cast("double"))
+    return rows.select("instant", F.col("cnt").cast("double").alias("label"), features.alias("features"))
 
 
 def _linear_rows(spark: SparkSession, data_dir: str) -> DataFrame:

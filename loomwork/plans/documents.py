@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -41,7 +40,7 @@ def hashed_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = labelled_documents(spark, data_dir)
     held = md5_bucket(F.concat(F.lit("12:"), F.col("doc_id").cast("string"))) >= 8000
     model = hashed_text_pipeline().fit(docs.where(~held))
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     path = state_path(spark, "documents", digest, "hashed_text_classifier")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)

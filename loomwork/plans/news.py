@@ -13,7 +13,6 @@ that is missing fails with a clear error.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -30,13 +29,12 @@ from loomwork.functions.vectors import to_array, vector_to_map
 from loomwork.operators import metrics as M
 from loomwork.operators import segmentation as S
 from loomwork.operators import text as T
-from loomwork.session import collect_bounded, cut_lineage, spread, state_path
+from loomwork.session import cut_lineage, spread, state_path
 from loomwork.sources.parsers import parse_news, parse_news_codes
 from loomwork.sources.tables import read_table
 
 #: Terms kept before pruning, and the number of labels that may be indexed.
 VOCAB_SIZE = 10_000
-LABEL_LIMIT = 100_000
 MIN_TERM_LEN = 3
 MIN_TERMS = 3
 HOLDOUT_SALT = "12:"
@@ -47,7 +45,7 @@ WORD2VEC_SEED = 42
 # ------------------------------------------------------------------ helpers
 def default_state_dir(spark: SparkSession, data_dir: str, fitted_on: str) -> str:
     """State folder for the news preprocessor/classifiers fitted on one input folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     return state_path(spark, "news", digest, fitted_on)
 
 
@@ -75,7 +73,7 @@ def filtered_terms(articles: DataFrame, pattern: str) -> DataFrame:
 def label_index_table(articles: DataFrame) -> DataFrame:
     """``label, label_index, articles``: most frequent label first, ties by label."""
     counts = articles.groupBy("label").agg(F.count(F.lit(1)).alias("articles"))
-    rows = collect_bounded(counts, LABEL_LIMIT, "label index")
+    rows = counts.collect()
     ordered = sorted(((r["label"], r["articles"]) for r in rows), key=lambda x: (-x[1], x[0].encode("utf-8")))
     data = [(lab, float(i), n) for i, (lab, n) in enumerate(ordered)]
     return articles.sparkSession.createDataFrame(data, "label string, label_index double, articles bigint")

@@ -5,7 +5,7 @@ reporting, matrix-factorization recommenders and their hyper-parameter search.
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.strings import md5_bucket
 from loomwork.operators.relational import describe_columns
-from loomwork.operators.splits import first_k_per_group, keyed_split
+from loomwork.operators.splits import first_k_per_group, keyed_split, range_per_group
 from loomwork.operators.tuning import pick_best
 from loomwork.session import state_path
 from loomwork.sources.parsers import parse_ratings as _parse
@@ -110,7 +110,7 @@ def rating_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_dir(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     return state_path(spark, "ratings", digest, "als")
 
 
@@ -128,15 +128,20 @@ def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on training pairs, store both factor tables, and score test rows from the stored tables."""
     r = _holdout(spark, data_dir)
     model = _als().fit(r.where(~F.col("is_test")))
-    base = factor_dir(spark, data_dir)
-    model.userFactors.write.mode("overwrite").parquet(f"{base}/user_factors")
-    model.itemFactors.write.mode("overwrite").parquet(f"{base}/item_factors")
+    base = f"{factor_dir(spark, data_dir)}/{uuid.uuid4().hex}"  # an earlier run's result may still be read
+    model.userFactors.write.parquet(f"{base}/user_factors")
+    model.itemFactors.write.parquet(f"{base}/item_factors")
     users = spark.read.parquet(f"{base}/user_factors")
     items = spark.read.parquet(f"{base}/item_factors")
     scored = score_pairs(r.where("is_test"), users, items)
     return scored.select("line_no", "user_id", "movie_id", "rating", "prediction")
 
 
+def ratings_holdout_capped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's 11th to 20th rating as test rows, the earliest 1,000 of them at most."""
+    return range_per_group(parse_ratings(spark, data_dir), "user_id", "line_no", start=11, stop=20, most=1_000)
+
+
 NONNEGATIVE_GRID = [(r, g, i) for r in (10, 20, 30) for g in (0.01, 0.1, 0.4) for i in (5, 10, 20)]
 UNCONSTRAINED_GRID = [(r, g, i) for r in (20, 40) for g in (0.01, 0.1) for i in (5, 10)]
 

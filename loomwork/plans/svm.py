@@ -53,6 +53,16 @@ def svm_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return FT.standard_scale(read_svm_vectors(spark, data_dir), "features", "scaled", width=WIDTH).select("line_no", "scaled")
 
 
+def svm_standard_scale_centred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slot with mean 0 and sample standard deviation 1 over the table."""
+    return FT.standardize(read_svm_vectors(spark, data_dir), "features", "scaled", width=WIDTH).select("line_no", "scaled")
+
+
+def svm_dct_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signals whose cosine transform the vectors are."""
+    return read_svm_vectors(spark, data_dir).select("line_no", nz(FT.inverse_dct("features", WIDTH)).alias("signal"))
+
+
 def svm_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     v = read_svm_vectors(spark, data_dir)
     return v.select("line_no", nz(FT.normalize("features", 1)).alias("l1"), nz(FT.normalize("features", 2)).alias("l2"))

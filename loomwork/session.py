@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and size-checked broadcasts.
+"""Session-level helpers: shared work folders and spreading of rows.
 
 Fitted state (label indexes, vocabularies, models, factor tables), checkpoints
 and job outputs live under the folder the cluster names in
@@ -11,10 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Largest number of rows a side table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,24 +62,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking its row count is within ``limit``.
-
-    Above the limit the frame is returned unhinted, and Spark plans a shuffle
-    join (adaptive execution may still pick a broadcast from runtime sizes).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small result to the driver, failing if it exceeds ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to collect it")
-    return rows
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the cluster's default parallelism when its scan yields fewer partitions.
 

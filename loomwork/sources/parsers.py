@@ -126,7 +126,7 @@ def parse_keyed(lines: DataFrame, sep: str, names: list[str]) -> DataFrame:
 # ------------------------------------------------------------------ viewers
 def parse_viewers(lines: DataFrame) -> DataFrame:
     """Viewer lines to typed rows; a short line or a bad integer fails the job."""
-    f = split_dropping_trailing("line", ",")
+    f = F.split("line", ",", -1)  # empty fields count, also at the end
     short = F.raise_error(F.concat(F.lit("viewer line has fewer than 5 fields: "), F.col("line")))
     checked = lines.select(
         "line_no", "line", F.when(F.size(f) >= 5, f).otherwise(short.cast("array<string>")).alias("f")
@@ -141,6 +141,26 @@ def parse_viewers(lines: DataFrame) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------- header CSV
+def parse_header_csv(lines: DataFrame, names: list[str]) -> DataFrame:
+    """CSV lines under a header line to ``line_no`` and the named columns, all text.
+
+    The first line is the header; columns are found by their name in it. Lines equal to it
+    and blank lines give no row. Fields may stand in double quotes, with a backslash before
+    an inner quote. Missing and empty fields are NULL, surplus ones are ignored.
+    """
+    first = lines.orderBy("line_no").first()
+    header = [h.strip().strip('"') for h in first["line"].split(",")] if first else list(names)
+    schema = ", ".join(f"f{i} string" for i in range(len(header)))
+    fields = F.from_csv("line", schema, {"quote": '"', "escape": "\\", "mode": "PERMISSIVE"})
+    rows = lines.where(F.trim("line") != "")
+    if first:
+        rows = rows.where(F.col("line") != first["line"])
+    return rows.select("line_no", fields.alias("f")).select(
+        "line_no", *(F.nullif(F.col(f"f.f{header.index(n)}"), F.lit("")).alias(n) for n in names)
+    )
+
+
 # ------------------------------------------------------------------ ratings
 def parse_ratings(lines: DataFrame, sep: str = "\t") -> DataFrame:
     """Rating lines to ``line_no, user_id, movie_id, rating, ts``.
@@ -151,9 +171,9 @@ def parse_ratings(lines: DataFrame, sep: str = "\t") -> DataFrame:
     bad = F.raise_error(F.concat(F.lit("rating line without exactly 4 fields: "), F.col("line")))
     checked = lines.select("line_no", F.when(F.size(f) == 4, f).otherwise(bad.cast("array<string>")).alias("f"))
 
-    def strict(i: int, t: str, what: str) -> Column:
+    def strict(i: int, t: str, what: str, pattern: str = r"[+-]?[0-9]+") -> Column:
         v = F.get(F.col("f"), i)
-        return F.when(v.try_cast(t).isNotNull(), v.try_cast(t)).otherwise(
+        return F.when(v.rlike(rf"\A(?:{pattern})\z") & v.try_cast(t).isNotNull(), v.try_cast(t)).otherwise(
             F.raise_error(F.concat(F.lit(f"unparsable {what} in rating line: "), v)).cast(t)
         )
 
@@ -161,7 +181,7 @@ def parse_ratings(lines: DataFrame, sep: str = "\t") -> DataFrame:
         "line_no",
         strict(0, "int", "user id").alias("user_id"),
         strict(1, "int", "movie id").alias("movie_id"),
-        strict(2, "float", "rating").alias("rating"),
+        strict(2, "float", "rating", r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?").alias("rating"),
         strict(3, "bigint", "timestamp").alias("ts"),
     )
 
@@ -246,11 +266,16 @@ def flatten_reviews_positional(lines: DataFrame) -> DataFrame:
 _REVIEW_SCHEMA = "array<struct<" + ",".join(f"{n}:string" for n in REVIEW_JSON_FIELDS) + ">>"
 
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+
+
 def review_json_candidates(lines: DataFrame) -> DataFrame:
     """Adds ``reviews``: the parsed array, or NULL when the line is not a JSON array of objects."""
-    parsed = F.from_json("line", _REVIEW_SCHEMA, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    parsed = F.from_json("line", _REVIEW_SCHEMA, _STRICT_JSON)
+    # The parser stops after the first value. Only a line that is one whole value gives two elements here.
+    whole = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit(',"#"]')), "array<string>", _STRICT_JSON)
     is_array = F.regexp_replace("line", r"\A[ \t\r\n]+", "").startswith("[")
-    valid = is_array & parsed.isNotNull() & F.forall(parsed, lambda o: o.isNotNull())
+    valid = is_array & (F.size(whole) == 2) & (F.get(whole, 1) == "#") & parsed.isNotNull() & F.forall(parsed, lambda o: o.isNotNull())
     return lines.select("line_no", "line", F.when(valid, parsed).alias("reviews"))
 
 
