@@ -70,7 +70,7 @@ def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iter
     known: dict[str, bytes] = {}
 
     def encoded(texts: list[str]) -> Iterator[bytes]:
-        return (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return (struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def encode(texts: Iterable[str]) -> Iterator[bytes]:
         for group in _together(texts):
@@ -142,7 +142,7 @@ def write_token_ids(
     ending = b"" if end_id is None else struct.pack("<I", end_id)
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, writer = id_encoder(tokenizer_json), zstandard.ZstdCompressor(level=3, write_checksum=True)
+        encode, writer = id_encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
         frames, plain, doc_ids, size = [], [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch["id"].tolist(), encode(batch["text"])):
