@@ -11,23 +11,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Storage layout of an ML vector (dense type 1, sparse type 0).
-_VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def vector_to_map(c) -> Column:
     """ML vector -> ``map<int,double>`` of its non-zero slots, without densifying sparse vectors."""
-    s = F.from_json(F.to_json(F.struct(_col(c).alias("v"))), f"struct<v:{_VECTOR_STRUCT}>")["v"]
-    dense_idx = F.sequence(F.lit(0), F.greatest(F.size(s["values"]) - 1, F.lit(0)))
-    idx = F.when(s["type"] == 1, F.when(F.size(s["values"]) > 0, dense_idx).otherwise(F.array().cast("array<int>"))).otherwise(
-        s["indices"]
-    )
-    entries = F.filter(F.arrays_zip(idx.alias("k"), s["values"].alias("v")), lambda e: e["v"] != 0.0)
-    return F.map_from_entries(F.transform(entries, lambda e: F.struct(e["k"].cast("int"), e["v"])))
+    stored = F.unwrap_udt(_col(c))
+    slots = F.coalesce(stored["indices"], F.transform(stored["values"], lambda _, i: i))  # a dense vector has no indices
+    entries = F.filter(F.arrays_zip(slots.alias("k"), stored["values"].alias("v")), lambda e: e["v"] != 0.0)
+    return F.map_from_entries(entries)
 
 
 def to_vector(c) -> Column:

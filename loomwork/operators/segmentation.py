@@ -8,8 +8,8 @@ engine walks the tree and backtracks to the longest word that ends at a
 dictionary entry.
 
 ``index_terms`` lists every dictionary word occurring in the text (nested and
-overlapping included) as a relational job: candidate substrings are exploded
-per offset and length and joined to the dictionary.
+overlapping included): one scan finds the longest word at each character, and a
+join adds the shorter words that it starts with.
 """
 
 from __future__ import annotations
@@ -56,24 +56,20 @@ def prefix_tree_pattern(words) -> str:
         return _escape(ch) + rest
 
     def body(node: dict) -> str:
-        return "|".join(branch(ch, node[ch]) for ch in sorted(k for k in node if k != end))
-
-    # The regex engine tries alternatives one by one, so the first characters
-    # are grouped into code-point blocks, each behind a constant-time range
-    # check; a position then costs about (blocks + words in its block) tests
-    # instead of one test per distinct first character.
-    blocks: dict[int, list[str]] = {}
-    for ch in sorted(k for k in root if k != end):
-        blocks.setdefault(ord(ch) >> _BLOCK_BITS, []).append(ch)
-    groups = []
-    for b, chars in sorted(blocks.items()):
-        lo, hi = b << _BLOCK_BITS, ((b + 1) << _BLOCK_BITS) - 1
-        alts = "|".join(branch(ch, root[ch]) for ch in chars)
-        groups.append("(?=[\\x{%x}-\\x{%x}])(?:%s)" % (lo, hi, alts))
-    return "|".join(groups)
-
+        return choice(node, sorted(k for k in node if k != end))
+
+    # The regex engine tries alternatives one by one. Halving the characters behind
+    # range checks reaches one of n characters in about log(n) tests.
+    def choice(node: dict, chars: list[str]) -> str:
+        if len(chars) <= 4:
+            return "|".join(branch(ch, node[ch]) for ch in chars)
+        half = len(chars) // 2
+        return "|".join(
+            "(?=[\\x{%x}-\\x{%x}])(?:%s)" % (ord(part[0]), ord(part[-1]), choice(node, part))
+            for part in (chars[:half], chars[half:])
+        )
 
-_BLOCK_BITS = 7
+    return body(root)
 
 
 def dictionary_words(lexicon: DataFrame, col: str = "word") -> list[str]:
@@ -99,29 +95,18 @@ def segment(c, pattern: str) -> Column:
 def index_terms(docs: DataFrame, key: str, col: str, lexicon: DataFrame, word_col: str = "word") -> DataFrame:
     """Every occurrence of every dictionary word: ``key, offset, word, length``.
 
-    Offsets and lengths are in code points. Each (offset, candidate length)
-    substring is looked up in the distinct dictionary through a join.
+    Offsets and lengths are in code points. One scan finds the longest word that starts at
+    each character; all other words there are its prefixes, which a small table lists.
     """
-    words = lexicon.select(F.col(word_col).alias("word")).where(F.col("word").isNotNull() & (F.col("word") != "")).distinct()
-    lengths = sorted(r[0] for r in words.select(F.length("word").alias("n")).distinct().collect())
-    if not lengths:
-        return docs.sparkSession.createDataFrame([], f"{key} bigint, offset int, word string, length int")
-    lens = F.array(*[F.lit(n) for n in lengths])
-    # One pass splits the text into code points; slicing the array is then O(length).
-    chars = docs.select(key, F.regexp_extract_all(col, F.lit("(?s)."), 0).alias("ch")).where(F.size("ch") > 0)
-    n = F.size("ch")
-    per_doc = F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda off: F.transform(
-                F.filter(lens, lambda k: off + k <= n),
-                lambda k: F.struct(off.cast("int").alias("offset"), F.array_join(F.slice("ch", off + 1, k), "").alias("word")),
-            ),
-        )
-    )
-    cands = chars.select(key, F.inline(per_doc))
-    hits = cands.join(words, "word")
-    return hits.select(key, "offset", "word", F.length("word").alias("length"))
+    words = lexicon.select(F.col(word_col).alias("word")).where(F.col("word") != "").distinct()
+    tree = prefix_tree_pattern(sorted(r["word"] for r in words.collect()))
+    starts = F.regexp_extract_all(col, F.lit(f"(?=({tree})|)(?s:.)"), 1)
+    longest = docs.select(key, F.posexplode(starts).alias("offset", "longest")).where(F.col("longest") != "")
+    prefixes = words.select(
+        F.col("word").alias("longest"),
+        F.explode(F.transform(F.sequence(F.lit(1), F.length("word")), lambda n: F.substring("word", 1, n))).alias("word"),
+    ).join(words, "word")
+    return longest.join(prefixes, "longest").select(key, "offset", "word", F.length("word").alias("length"))
 
 
 def filter_terms(c, min_len: int = 3, drop_numbers: bool = False, drop_latin: bool = False,
@@ -157,11 +142,10 @@ def tag_terms(df: DataFrame, key: str, col: str, lexicon: DataFrame, out: str =
     gathered back per row in position order.
     """
     tags = best_tags(lexicon)
-    exploded = df.select(key, F.posexplode(col).alias("pos", "word"))
+    exploded = df.select(key, F.posexplode_outer(col).alias("pos", "word"))
     tagged = exploded.join(tags, "word", "left").select(
         key, "pos", F.when(F.col("tag").isNull(), F.col("word")).otherwise(F.concat_ws("/", "word", "tag")).alias("t")
     )
-    gathered = tagged.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("pos", "t"))).alias("pairs"))
-    res = gathered.select(key, F.transform("pairs", lambda p: p["t"]).alias(out))
-    empty = df.where(F.size(col) == 0).select(key, F.array().cast("array<string>").alias(out))
-    return res.unionByName(empty)
+    pair = F.when(F.col("pos").isNotNull(), F.struct("pos", "t"))  # a row without terms has no pairs
+    gathered = tagged.groupBy(key).agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
+    return gathered.select(key, F.transform("pairs", lambda p: p["t"]).alias(out))

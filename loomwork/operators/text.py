@@ -82,23 +82,27 @@ def term_frequencies(df: DataFrame, key: str, col: str) -> DataFrame:
 def tf_idf(df: DataFrame, key: str, col: str) -> DataFrame:
     """Per (row, distinct term): tf, idf = ln((N + 1) / (df + 1)) and tf * idf.
 
-    N counts every row of ``df``; document frequencies come from one aggregate
-    over the (row, term) table.
+    N counts every row of ``df``.
     """
-    tf = term_frequencies(df, key, col)
-    n_docs = df.count()
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("dfreq"))
-    idf = dfreq.select("term", F.log((F.lit(n_docs) + 1.0) / (F.col("dfreq") + 1.0)).alias("idf"))
-    joined = tf.join(idf, "term")
+    terms = term_table(df, col)
+    idf = terms.select("term", F.log((F.lit(df.count()) + 1.0) / (F.col("documents") + 1.0)).alias("idf"))
+    joined = term_frequencies(df, key, col).join(idf, "term")
     return joined.select(key, "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
-def term_table(df: DataFrame, key: str, col: str) -> DataFrame:
-    """``term, occurrences, documents`` over all rows (every row counts, repeats included)."""
+def term_table(df: DataFrame, col: str) -> DataFrame:
+    """``term, occurrences, documents`` over all rows (every row counts, repeats included).
+
+    Only counts for each term are shuffled, not those for each row and term.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    counted = lambda terms, occurrences, documents: F.transform(
+        terms, lambda t: F.struct(t.alias("term"), occurrences.alias("occurrences"), documents.alias("documents"))
+    )
+    both = F.concat(counted(F.col(col), one, none), counted(F.array_distinct(col), none, one))
     return (
-        term_frequencies(df, key, col)
-        .groupBy("term")
-        .agg(F.sum("tf").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
+        df.select(F.inline(both)).groupBy("term")
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
     )
 
 

@@ -36,11 +36,16 @@ def hashed_text_pipeline(num_features: int = 1000, reg: float = 0.001, threshold
 
 
 def hashed_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, store (overwriting) and reload the pipeline, then score held-out documents."""
+    """Fit, store (overwriting) and reload the pipeline, then score held-out documents.
+
+    The unfitted pipeline is stored beside it, so that others can fit the same steps to new documents.
+    """
     docs = labelled_documents(spark, data_dir)
     held = md5_bucket(F.concat(F.lit("12:"), F.col("doc_id").cast("string"))) >= 8000
-    model = hashed_text_pipeline().fit(docs.where(~held))
     digest = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    steps = state_path(spark, "documents", digest, "hashed_text_pipeline")
+    hashed_text_pipeline().write().overwrite().save(steps)
+    model = Pipeline.load(steps).fit(docs.where(~held))
     path = state_path(spark, "documents", digest, "hashed_text_classifier")
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)

@@ -29,7 +29,7 @@ from loomwork.functions.vectors import to_array, vector_to_map
 from loomwork.operators import metrics as M
 from loomwork.operators import segmentation as S
 from loomwork.operators import text as T
-from loomwork.session import cut_lineage, spread, state_path
+from loomwork.session import cut_lineage, state_path
 from loomwork.sources.parsers import parse_news, parse_news_codes
 from loomwork.sources.tables import read_table
 
@@ -66,7 +66,8 @@ def segmented(articles: DataFrame, pattern: str) -> DataFrame:
 def filtered_terms(articles: DataFrame, pattern: str) -> DataFrame:
     """``line_no, label, terms``: segmented tokens of at least 3 code points; short articles dropped."""
     seg = segmented(articles, pattern)
-    terms = seg.select("line_no", "label", S.filter_terms("tokens", MIN_TERM_LEN).alias("terms"))
+    # As a generator's output the terms are computed once, not again for the condition below.
+    terms = seg.select("line_no", "label", F.explode(F.array(S.filter_terms("tokens", MIN_TERM_LEN))).alias("terms"))
     return terms.where(F.size("terms") >= MIN_TERMS)
 
 
@@ -81,7 +82,7 @@ def label_index_table(articles: DataFrame) -> DataFrame:
 
 def pruned_vocabulary(terms: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
     """Cap at ``vocab_size`` by rank first, then drop one-character and all-digit terms (no refill)."""
-    ranked = T.ranked_vocabulary(T.term_table(terms, "line_no", "terms"), vocab_size)
+    ranked = T.ranked_vocabulary(T.term_table(terms, "terms"), vocab_size)
     kept = ranked.where((F.length("term") > 1) & ~F.col("term").rlike(r"\A[0-9]+\z"))
     from pyspark.sql import Window
 
@@ -105,14 +106,13 @@ class NewsPreprocessor:
         vocabulary.write().overwrite().save(f"{state_dir}/vocabulary")
 
     @classmethod
-    def load(cls, spark: SparkSession, state_dir: str, lexicon: DataFrame, stop_words: DataFrame) -> "NewsPreprocessor":
+    def load(cls, state_dir: str, pattern: str, stop_words: list[str]) -> "NewsPreprocessor":
         try:
             labels = StringIndexerModel.load(f"{state_dir}/label_index")
             vocab = CountVectorizerModel.load(f"{state_dir}/vocabulary")
         except Exception as exc:
             raise RuntimeError(f"stored news preprocessor state is missing or unreadable under {state_dir}") from exc
-        pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
-        return cls(labels, vocab, pattern, T.stop_word_list(stop_words))
+        return cls(labels, vocab, pattern, stop_words)
 
     # --- application
     def terms(self, lines: DataFrame) -> DataFrame:
@@ -155,20 +155,33 @@ def fit_preprocessor(spark: SparkSession, articles: DataFrame, terms: DataFrame,
     return labels, vocab
 
 
-def segmented_once(lines: DataFrame, lexicon: DataFrame, stop_words: DataFrame) -> tuple[DataFrame, DataFrame]:
+def segmented_once(lines: DataFrame, pattern: str, stop_words: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(articles, terms)`` of ``lines``; terms are checkpointed so fitting and featurizing segment once."""
     articles = parse_news(lines)
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
-    terms = cut_lineage(clean_terms(articles, pattern, T.stop_word_list(stop_words)))
+    terms = cut_lineage(clean_terms(articles, pattern, stop_words))
     return articles, terms
 
 
-def _inputs(spark: SparkSession, data_dir: str):
-    return (
-        spread(read_table(spark, data_dir, "news_lines")),
-        read_table(spark, data_dir, "lexicon"),
-        read_table(spark, data_dir, "stop_words"),
-    )
+def _dealt(lines: DataFrame) -> DataFrame:
+    """Lines dealt over all tasks, since cutting a text into words costs far more than moving it.
+
+    The stated number keeps Spark from merging parts that are small in bytes.
+    """
+    return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line_no")
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The feed's lines and the segmentation pattern of the lexicon."""
+    return _dealt(read_table(spark, data_dir, "news_lines")), dictionary_pattern(read_table(spark, data_dir, "lexicon"))
+
+
+def dictionary_pattern(lexicon: DataFrame) -> str:
+    """Segmentation pattern of a lexicon table."""
+    return S.segmentation_pattern(S.dictionary_words(lexicon))
+
+
+def _stop_words(spark: SparkSession, data_dir: str) -> list[str]:
+    return T.stop_word_list(read_table(spark, data_dir, "stop_words"))
 
 
 # ------------------------------------------------------------ simple jobs
@@ -235,46 +248,40 @@ def news_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the 10,000 most frequent word tokens seen in at least two articles."""
     toks = _word_tokens(spark, data_dir)
-    vocab = T.ranked_vocabulary(T.term_table(toks, "line_no", "tokens"), VOCAB_SIZE, min_docs=2)
+    vocab = T.ranked_vocabulary(T.term_table(toks, "tokens"), VOCAB_SIZE, min_docs=2)
     model = T.vocabulary_model(vocab, "tokens", "counts", VOCAB_SIZE)
     return T.count_features(toks, model).select("line_no", "features")
 
 
 def news_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest-match segmentation: ``line_no, label, tokens``."""
-    lines, lexicon, _ = _inputs(spark, data_dir)
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
+    lines, pattern = _inputs(spark, data_dir)
     return segmented(parse_news(lines), pattern).select("line_no", "label", "tokens")
 
 
 def news_index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lexicon word occurrence: ``line_no, offset, word, length``."""
-    lines, lexicon, _ = _inputs(spark, data_dir)
-    return S.index_terms(parse_news(lines), "line_no", "content", lexicon)
+    lines = _dealt(read_table(spark, data_dir, "news_lines"))
+    return S.index_terms(parse_news(lines), "line_no", "content", read_table(spark, data_dir, "lexicon"))
 
 
 def news_filter_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segmented terms of at least 3 code points; articles with fewer than 3 dropped."""
-    lines, lexicon, _ = _inputs(spark, data_dir)
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
+    lines, pattern = _inputs(spark, data_dir)
     return filtered_terms(parse_news(lines), pattern)
 
 
 def news_tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered terms rewritten as ``word/tag``: ``line_no, tagged``."""
-    lines, lexicon, _ = _inputs(spark, data_dir)
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
+    lines, pattern = _inputs(spark, data_dir)
     terms = filtered_terms(parse_news(lines), pattern)
-    return S.tag_terms(terms, "line_no", "terms", lexicon)
+    return S.tag_terms(terms, "line_no", "terms", read_table(spark, data_dir, "lexicon"))
 
 
 def news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned vocabulary of the whole feed, stored: ``term_index, term, occurrences, documents``."""
-    lines, lexicon, stop_words = _inputs(spark, data_dir)
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
-    terms = filtered_terms(parse_news(lines), pattern)
-    clean = T.remove_stop_words(terms, "terms", T.stop_word_list(stop_words))
-    vocab = pruned_vocabulary(clean)
+    lines, pattern = _inputs(spark, data_dir)
+    vocab = cut_lineage(pruned_vocabulary(clean_terms(parse_news(lines), pattern, _stop_words(spark, data_dir))))
     model = T.vocabulary_model(vocab, "terms", "counts", VOCAB_SIZE)
     model.write().overwrite().save(f"{default_state_dir(spark, data_dir, 'full')}/vocabulary")
     return vocab
@@ -282,34 +289,35 @@ def news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def news_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean learned word vector (size 3) of each article's filtered terms: ``line_no, vector``."""
-    lines, lexicon, _ = _inputs(spark, data_dir)
-    pattern = S.segmentation_pattern(S.dictionary_words(lexicon))
+    lines, pattern = _inputs(spark, data_dir)
     terms = filtered_terms(parse_news(lines), pattern).select("line_no", "terms")
-    # Training sees sentences in line order, so the fit does not depend on how
-    # the input rows happen to be ordered.
-    w2v = Word2Vec(vectorSize=3, minCount=0, seed=WORD2VEC_SEED, inputCol="terms", outputCol="vec")
-    model = w2v.fit(terms.orderBy("line_no"))
-    return model.transform(terms).select("line_no", to_array("vec").alias("vector"))
+    # Every run deals the same articles in the same order to the training tasks.
+    terms = cut_lineage(terms.sortWithinPartitions("line_no"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    w2v = Word2Vec(vectorSize=3, minCount=0, seed=WORD2VEC_SEED, numPartitions=tasks, inputCol="terms", outputCol="vec")
+    return w2v.fit(terms).transform(terms).select("line_no", to_array("vec").alias("vector"))
 
 
 # ------------------------------------------------------- preprocessor jobs
 def news_preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit + store the preprocessor on the whole feed; emit ``line_no, label, label_index, features``."""
-    lines, lexicon, stop_words = _inputs(spark, data_dir)
+    lines, pattern = _inputs(spark, data_dir)
+    stop_words = _stop_words(spark, data_dir)
     state = default_state_dir(spark, data_dir, "full")
-    articles, terms = segmented_once(lines, lexicon, stop_words)
+    articles, terms = segmented_once(lines, pattern, stop_words)
     fit_preprocessor(spark, articles, terms, state)
-    pre = NewsPreprocessor.load(spark, state, lexicon, stop_words)
+    pre = NewsPreprocessor.load(state, pattern, stop_words)
     return pre.featurize(terms).select("line_no", "label", "label_index", "features")
 
 
 def prepare_split(spark: SparkSession, data_dir: str) -> tuple[NewsPreprocessor, DataFrame, DataFrame, str]:
     """Fit/store state on training lines, reload it, and featurize both sides of the split."""
-    lines, lexicon, stop_words = _inputs(spark, data_dir)
+    lines, pattern = _inputs(spark, data_dir)
+    stop_words = _stop_words(spark, data_dir)
     state = default_state_dir(spark, data_dir, "train")
-    articles, train_terms = segmented_once(training(lines), lexicon, stop_words)
+    articles, train_terms = segmented_once(training(lines), pattern, stop_words)
     fit_preprocessor(spark, articles, train_terms, state)
-    pre = NewsPreprocessor.load(spark, state, lexicon, stop_words)
+    pre = NewsPreprocessor.load(state, pattern, stop_words)
     return pre, pre.featurize(train_terms), pre.transform(held_out(lines)), state
 
 
@@ -394,20 +402,19 @@ def news_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def predict_stored(spark: SparkSession, lines: DataFrame, lexicon: DataFrame, stop_words: DataFrame,
-                   state_dir: str) -> DataFrame:
+def predict_stored(lines: DataFrame, lexicon: DataFrame, stop_words: DataFrame, state_dir: str) -> DataFrame:
     """Score lines with the stored preprocessor and logistic classifier; fails when state is missing."""
-    pre = NewsPreprocessor.load(spark, state_dir, lexicon, stop_words)
+    pre = NewsPreprocessor.load(state_dir, dictionary_pattern(lexicon), T.stop_word_list(stop_words))
     model = load_classifier(state_dir, "logistic")
     return score(model, pre, pre.transform(lines)).select("line_no", "label", "prediction", "predicted_label")
 
 
 def news_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the logistic classifier, then batch-score held-out articles from stored state."""
-    lines, lexicon, stop_words = _inputs(spark, data_dir)
-    pre, train, _, state = prepare_split(spark, data_dir)
+    _, train, _, state = prepare_split(spark, data_dir)
     train_and_store(train, "logistic", state)
-    return predict_stored(spark, held_out(lines), lexicon, stop_words, state)
+    lines, lexicon, stop_words = (read_table(spark, data_dir, name) for name in ("news_lines", "lexicon", "stop_words"))
+    return predict_stored(_dealt(held_out(lines)), lexicon, stop_words, state)
 
 
 # DuckDB SQL stating each deterministic job's result.

@@ -5,7 +5,10 @@ reporting, matrix-factorization recommenders and their hyper-parameter search.
 from __future__ import annotations
 
 import hashlib
+import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
@@ -155,24 +158,28 @@ def _scored_rmse(model, rows: DataFrame) -> float:
 
 def tune_als(spark: SparkSession, data_dir: str, grid, nonnegative: bool, parallelism: int = 4) -> DataFrame:
     """Search ALS settings on the keyed train/validation/test split; one row per candidate."""
-    from concurrent.futures import ThreadPoolExecutor
-
     s = ratings_keyed_split(spark, data_dir).select("user_id", "movie_id", "rating", "split").cache()
     try:
         train = s.where(F.col("split") == "train")
         valid = s.where(F.col("split") == "validation")
         test = s.where(F.col("split") == "test")
 
-        def run(c):
-            rank, reg, it = c
-            m = _als(rank, it, reg, nonnegative).fit(train)
-            return m, _scored_rmse(m, valid)
+        lock = Lock()
+        kept = []  # place, error and model of the best candidate so far
+
+        def run(place):
+            rank, reg, it = grid[place]
+            model = _als(rank, it, reg, nonnegative).fit(train)
+            error = _scored_rmse(model, valid)
+            with lock:
+                if not math.isnan(error) and (not kept or (error, place) < (kept[1], kept[0])):
+                    kept[:] = place, error, model
+            return error
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fitted = list(pool.map(run, grid))
-        metrics = [m for _, m in fitted]
+            metrics = list(pool.map(run, range(len(grid))))
         best = pick_best(metrics, larger_is_better=False)
-        test_rmse = _scored_rmse(fitted[best][0], test)
+        test_rmse = _scored_rmse(kept[2], test)
     finally:
         s.unpersist()
     rows = [(r, g, i, m, k == best, test_rmse if k == best else None) for k, ((r, g, i), m) in enumerate(zip(grid, metrics))]

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folders and spreading of rows.
+"""Session-level helpers: shared work folders.
 
 Fitted state (label indexes, vocabularies, models, factor tables), checkpoints
 and job outputs live under the folder the cluster names in
@@ -60,14 +60,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's default parallelism when its scan yields fewer partitions.
-
-    CPU-heavy per-row work (segmentation, parsing of long documents) over a
-    table stored as a few large row groups otherwise runs in a handful of
-    tasks. Tables that already scan into enough partitions are returned as is.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)

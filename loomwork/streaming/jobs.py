@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loomwork.operators.text import stop_word_list
 from loomwork.plans.listening import enrich
-from loomwork.plans.news import NewsPreprocessor, load_classifier, score
+from loomwork.plans.news import NewsPreprocessor, dictionary_pattern, load_classifier, score
 from loomwork.sources.parsers import flatten_reviews_json, parse_plays, parse_profiles, parse_tracks
 
 LINE_SCHEMA = "line_no bigint, line string"
@@ -71,7 +72,7 @@ def start_score_news(spark: SparkSession, source_dir: str, state_dir: str, lexic
 
     State is loaded once when the job starts and never refitted.
     """
-    pre = NewsPreprocessor.load(spark, state_dir, lexicon, stop_words)
+    pre = NewsPreprocessor.load(state_dir, dictionary_pattern(lexicon), stop_word_list(stop_words))
     model = load_classifier(state_dir, "logistic")
     scored = score(model, pre, pre.transform(line_stream(spark, source_dir)))
     return _start(scored.select("line_no", "label", "prediction", "predicted_label"), output_dir, checkpoint_dir,

@@ -109,7 +109,7 @@ def test_news_classifier_beats_majority_and_recomputes(spark, sf001):
     majority = test.where(F.col("label_index") == counts["label_index"]).count() / test.count()
     assert m["rows"] == test.count()
     assert m["accuracy"] > majority
-    scored = news.predict_stored(spark, news.held_out(spark.read.parquet(f"{sf001}/news_lines.parquet")),
+    scored = news.predict_stored(news.held_out(spark.read.parquet(f"{sf001}/news_lines.parquet")),
                                  spark.read.parquet(f"{sf001}/lexicon.parquet"),
                                  spark.read.parquet(f"{sf001}/stop_words.parquet"), state)
     rows = scored.collect()
@@ -117,11 +117,9 @@ def test_news_classifier_beats_majority_and_recomputes(spark, sf001):
     assert all(labels[int(r["prediction"])] == r["predicted_label"] for r in rows)
 
 
-def test_missing_news_state_fails_clearly(spark, sf001):
-    lex = spark.read.parquet(f"{sf001}/lexicon.parquet")
-    stop = spark.read.parquet(f"{sf001}/stop_words.parquet")
+def test_missing_news_state_fails_clearly(spark):
     with pytest.raises(RuntimeError, match="missing"):
-        news.NewsPreprocessor.load(spark, "/tmp/loomwork-no-such-state", lex, stop)
+        news.NewsPreprocessor.load("/tmp/loomwork-no-such-state", ".", [])
 
 
 def test_als_scores_equal_stored_factor_dot_products(spark, sf001):

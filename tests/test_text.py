@@ -131,7 +131,7 @@ def test_tf_idf_formula(spark):
 
 def test_ranked_vocabulary_ties_by_term(spark):
     df = spark.createDataFrame([(1, ["b", "a", "c"]), (2, ["a", "b"]), (3, ["d"])], "id int, t array<string>")
-    v = T.ranked_vocabulary(T.term_table(df, "id", "t"), 3, min_docs=1).collect()
+    v = T.ranked_vocabulary(T.term_table(df, "t"), 3, min_docs=1).collect()
     assert [(r["term_index"], r["term"]) for r in v] == [(0, "a"), (1, "b"), (2, "c")]
-    v2 = T.ranked_vocabulary(T.term_table(df, "id", "t"), 10, min_docs=2).collect()
+    v2 = T.ranked_vocabulary(T.term_table(df, "t"), 10, min_docs=2).collect()
     assert [r["term"] for r in v2] == ["a", "b"]
