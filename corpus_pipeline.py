@@ -14,7 +14,7 @@ from loomwork.llm.mixing import cyclic_weights, mix_sources
 from loomwork.llm.queries import encoded_corpus
 from loomwork.llm.simhash import drop_near_copies
 from loomwork.llm.toxicity import add_toxicity, fit_toxicity_model
-from loomwork.session import fresh_output_path
+from loomwork.session import ROW_KEY, fresh_output_path, with_row_keys
 from loomwork.sources.tables import read_table
 
 
@@ -32,16 +32,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any 10-word passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, sf_dir, "benchmark"), window=10)
-    leaks = found.where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs)  # ids may be missing or repeated
+    found = find_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW_KEY, window=10)
+    return rows.join(found.where("n_hit > 0").select(ROW_KEY), ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's word target asks for."""
-    copies = mix_sources(docs, cyclic_weights(docs, [3, 1, 2]), share=1.5, most=2).where("copies > 0")
-    repeated = docs.join(copies.select("doc_id", "copies"), "doc_id")
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = with_row_keys(docs)  # ids may be missing or repeated
+    mixed = mix_sources(rows, cyclic_weights(rows, [3, 1, 2]), share=1.5, most=2, row_col=ROW_KEY).where("copies > 0")
+    times = mixed.select(ROW_KEY, F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.join(times, ROW_KEY).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

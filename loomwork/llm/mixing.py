@@ -138,6 +138,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    row_col: str | None = None,
 ) -> DataFrame:
     """How often to take each document so that the sources' words meet weighted targets.
 
@@ -147,13 +148,16 @@ def mix_sources(
     A source without a weight gets nothing. No document is taken more than ``most`` times.
 
     Returns one row per input row: the id, ``size``, ``source_size``, ``target`` (of the
-    source), ``copies`` and ``taken`` (``copies * size``). Null sources are one source, null
+    source), ``copies`` and ``taken`` (``copies * size``), and ``row_col`` if given, a key that
+    tells rows apart where ids do not; it has no say in the choice. Null sources are one source, null
     texts have size 0, repeated rows count each. A rerun gives the same copies. Other columns
     are not read. Documents are first counted by source and size, so a large source costs
     no more than a small one after that; where many documents share both, they are ranked in parts.
     """
+    row = [row_col] if row_col else []
     own = cut_lineage(
         docs.select(
+            *row,
             F.col(id_col).alias("id"),
             F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("key"),
             F.size(spaced_words(F.col(text_col))).cast("long").alias("size"),
@@ -193,6 +197,6 @@ def mix_sources(
     return (
         dealt.withColumn("rank", rank)
         .join(quotas, ["key", "size", "part"])
-        .select(F.col("id").alias(id_col), "size", "source_size", "target", times.cast("int").alias("copies"))
+        .select(*row, F.col("id").alias(id_col), "size", "source_size", "target", times.cast("int").alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )

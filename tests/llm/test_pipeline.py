@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import corpus_pipeline
 from loomwork.llm.decontaminate import find_passages
@@ -30,3 +31,13 @@ def test_stages_one_by_one(spark, sf001):
 def test_run_returns_the_last_stage(spark, data_root):
     got = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert got.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and got.count() > 50
+
+
+def test_rows_with_missing_and_repeated_ids(spark, sf001):
+    item = max((r["text"] for r in read_table(spark, sf001, "benchmark").collect()), key=lambda t: len(t.split()))
+    clean = [(i, f"word{n} and some more", "a") for n, i in enumerate([None, None, 5, 5, 5, 6])]
+    docs = spark.createDataFrame([*clean, (None, item, "a"), (5, item, "a")], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001)
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(clean, key=str)
+    taken = Counter(map(tuple, corpus_pipeline.mix(spark, spark.createDataFrame(clean, docs.schema), sf001).collect()))
+    assert sorted(taken.values()) == [1, 1, 1, 2, 2, 2] and set(taken) == set(clean)
