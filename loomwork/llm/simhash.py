@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.llm.components import connected_components
-from loomwork.session import cut_lineage
+from loomwork.session import ROW_KEY, cut_lineage, with_row_keys
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Shingles whose bits are counted at once; longer documents take more than one turn.
@@ -187,9 +187,13 @@ def simhash_components(
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """Keep the document with the smallest id of each group that :func:`simhash_components` finds.
+    """Keep exactly one row of each group that :func:`simhash_components` finds, with all its columns.
 
-    All columns stay. Rows that share the kept id all stay; rows without an id stay.
+    It is the one with the smallest id; a row without an id stays only if its group has no
+    other. Among rows that share the id, the hash of the text decides.
     """
-    kept = simhash_components(docs, id_col, text_col, **settings).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(kept.select(id_col).distinct(), id_col, "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs)
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"), F.col(ROW_KEY).alias("row"))
+    found = simhash_components(rows.select(order.alias("place"), text_col), "place", text_col, **settings)
+    kept = found.where("place.row = component_id.row").select(F.col("place.row").alias(ROW_KEY))
+    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)

@@ -82,5 +82,12 @@ def test_odd_rows_and_other_columns(spark):
     assert got == sorted([(5, 3), (3, 3), (9, 8), (8, 8), (8, 8), (None, 4), (None, 3), (4, 4), (6, 6)], key=str)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [3, 4, 6, 8, 8, None, None]
+    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [3, 4, 6, 8]
     assert simhash_components(docs.limit(0)).collect() == []
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    copied, unique = "a text that stands here many times over", "nothing else in this table reads like that"
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, copied), (None, "no row of this group has an id"), (None, "no row of this group has an id")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, copied), (2, unique), (None, rows[-1][1])], key=str)
