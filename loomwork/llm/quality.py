@@ -70,7 +70,7 @@ def _count_of(word: str, words: Column) -> Column:
 
 
 def _references(measured: DataFrame, min_words: int) -> dict[str, list[list[float]]]:
-    """Usual shares of character classes and common words in the sound texts of each language in :data:`COMMON_WORDS`.
+    """Usual shares of character classes, common words and other words in the sound texts of each language in :data:`COMMON_WORDS`.
 
     Medians over all texts, so that broken texts hardly move them.
     """
@@ -82,7 +82,7 @@ def _references(measured: DataFrame, min_words: int) -> dict[str, list[list[floa
         measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words) & ~F.col("base_failed"))
         .withColumn("n_chars", F.aggregate("chars", F.lit(0.0), lambda s, x: s + x))
         .groupBy("lang")
-        .agg(*usual("chars", F.col("n_chars"), n_chars), *usual("common", F.col("n_words"), len(_BINS)))
+        .agg(*usual("chars", F.col("n_chars"), n_chars), *usual("common", F.col("n_words"), len(_BINS) + 1))
         .collect()  # one row for each language in the constant table
     )
     shares = lambda xs: [x / (sum(xs) or 1.0) for x in xs]
@@ -96,17 +96,17 @@ def apply_quality_rules(
     lang_col: str = "lang",
     min_words: int = 50,
     max_char_distance: float = 0.18,
-    max_word_distance: float = 0.75,
+    max_word_distance: float = 0.27,
 ) -> DataFrame:
     """Measure every text and decide whether to keep it.
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in 3-word
     runs that occur twice. Other texts are compared with references that the corpus
-    itself supplies for each known language: the mix of character classes and of common
-    words. A text is dropped if its distance from the nearest reference exceeds
-    ``max_char_distance`` or ``max_word_distance``. Texts with fewer than ``min_words``
-    common words are too short for the second comparison, and without references
-    neither takes place. The language column only groups texts for the references.
+    itself supplies for each known language: the mix of character classes, and the shares of
+    common words and of all others. A text is dropped if its distance from the nearest
+    reference exceeds ``max_char_distance`` or ``max_word_distance``. Where a seventh of the
+    words are common ones, a text without any is 0.28 away. Without references neither
+    comparison takes place. The language column only groups texts for the references.
 
     Returns one row per input row: the id, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``char_distance``,
@@ -128,7 +128,7 @@ def apply_quality_rules(
             F.array(*classes).alias("classes"),
             F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            bind(common, lambda found: F.array(*(_count_of(word, found) for word in _BINS))).alias("common"),
+            bind(common, lambda found: F.array(*(_count_of(word, found) for word in _BINS), (F.size(inner) - F.size(found)).cast("double"))).alias("common"),
         )
     )
     measured = (
@@ -142,10 +142,9 @@ def apply_quality_rules(
     measured = cut_lineage(measured)
     references = _references(measured, min_words)
     nearest = lambda name, at: F.array_min(F.array(*(divergence(F.col(name), r[at]) for r in references.values()))) if references else F.lit(None).cast("double")
-    enough = F.aggregate("common", F.lit(0.0), lambda s, x: s + x) >= min_words
     return (
         measured.withColumn("char_distance", F.when(F.col("n_words") >= min_words, nearest("chars", 0)))
-        .withColumn("word_distance", F.when(enough, nearest("common", 1)))
+        .withColumn("word_distance", F.when(F.col("n_words") >= min_words, nearest("common", 1)))
         .select(
             F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             "char_distance", "word_distance",

@@ -49,5 +49,13 @@ def test_broken_texts_go_and_sound_ones_stay(spark):
     assert [i for i in kept if not kept[i]] == [100, 101, 103]
 
 
+def test_texts_without_common_words_go(spark):
+    rng = random.Random(10)
+    made_up = ["brindle", "corvat", "dasteny", "elmoric", "fenlow", "gristan", "holvern", "jastic", "kelmond", "lurity"]  # no words of any language
+    text = lambda common: " ".join(rng.choice(["the", "of", "and", "to", "in"]) if rng.random() < common else rng.choice(made_up) + rng.choice(made_up) for _ in range(120)).capitalize() + "."
+    rows = [(i, text(0.2), "en") for i in range(60)] + [(100, text(0), "en"), (101, text(0), None)]
+    assert sorted(r["doc_id"] for r in _measured(spark, rows) if not r["kept"]) == [100, 101]
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
