@@ -20,8 +20,10 @@ from loomwork.llm.samples import bounded_sample
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
-#: Elements whose content is no text of the page.
-_SKIPPED = frozenset("script style template noscript svg textarea select iframe object title head".split())
+#: Elements whose content is no text of the page. The first kind hides everything up to its end tag, also if that is missing.
+_RAW, _SKIPPED = frozenset("script style textarea title".split()), frozenset("template noscript svg select iframe object".split())
+#: The end tag of a page's head, or the first element that cannot stand in one.
+_HEAD_END = re.compile(r"</head\b[^>]*>|<(?!(?:base|link|meta|noscript|script|style|template|title)\b)[a-z]", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = frozenset(
@@ -48,6 +50,18 @@ def _bucket(token: str, buckets: int) -> int:
     return crc32(token.encode("utf-8", "replace")) % buckets
 
 
+def _element_ends(page: str, tag: str) -> dict[int, int]:
+    """Where each ``tag`` element ends, by the end of its start tag; without those that are never closed."""
+    unclosed, ends = [], {}
+    for found in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", page, re.I):
+        if not found[1]:
+            if tag != "svg" or not found[2].endswith("/"):  # HTML lets only foreign elements close themselves
+                unclosed.append(found.end())
+        elif unclosed:
+            ends[unclosed.pop()] = found.end()
+    return ends
+
+
 def page_blocks(page: str | None) -> list[Block]:
     """The leaf blocks of a page in order, without empty ones; broken and unclosed tags are allowed."""
     page = page or ""
@@ -66,6 +80,7 @@ def page_blocks(page: str | None) -> list[Block]:
         linked = 0
 
     links = 0
+    ends: dict[str, dict[int, int]] = {}
     while at < len(page):
         found = _MARKUP.search(page, at)
         text = page[at : found.start() if found else len(page)]
@@ -88,6 +103,13 @@ def page_blocks(page: str | None) -> list[Block]:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             del stack[depth or len(stack) :]
         elif tag in _SKIPPED:
+            if tag not in ends:
+                ends[tag] = _element_ends(page, tag)
+            at = ends[tag].get(at, at)
+        elif tag == "head":  # its end tag may be left out
+            end = _HEAD_END.search(page, at)
+            at = end.end() if end and end[0].startswith("</") else at
+        elif tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID:

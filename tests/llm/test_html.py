@@ -17,6 +17,15 @@ def test_blocks_of_broken_markup():
     assert len(page_blocks("<div>" * 30_000 + "x")) == 1
 
 
+def test_skipped_elements_without_an_end_tag_hide_no_text():
+    head = "<html><head><meta charset='utf-8'><title>no</title><script>'<p>no'</script>"
+    assert [b.text for b in page_blocks(head + "<body><p>one")] == [b.text for b in page_blocks(head + "<p>one")] == ["one"]
+    assert [b.text for b in page_blocks(head + "</head><p>one</head>")] == ["one"]
+    page = "<p>one<svg width='1'/><p>two<svg><svg/><text>no</text></svg><p>three<iframe src='x'><p>four<object><object>no</object>no</object><p>five<svg><p>six<svg>no</svg>"
+    assert [b.text for b in page_blocks(page)] == ["one", "two", "three", "four", "five", "six"]
+    assert len(page_blocks("<svg><p>x" * 20_000)) == 20_000
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     model = BiLSTMLabeller(3, hidden=2)
