@@ -7,17 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomwork.llm.conversations import repair_conversations
 from loomwork.llm.decontaminate import find_passages
 from loomwork.llm.html import extract_main_text, fit_block_labeller
 from loomwork.llm.language import add_language, fit_language_model
 from loomwork.llm.licenses import scan_licenses
 from loomwork.llm.lines import drop_repeated_lines
 from loomwork.llm.mixing import cyclic_weights, mix_sources
+from loomwork.llm.periodic import find_periodic_runs
 from loomwork.llm.quality import apply_quality_rules
 from loomwork.llm.samples import held_out
 from loomwork.llm.simhash import simhash_components
 from loomwork.llm.tokens import read_token_ids, with_starts, write_token_ids
 from loomwork.llm.toxicity import add_toxicity, fit_toxicity_model
+from loomwork.llm.transducer import decode_ids, encode_texts
 from loomwork.session import cut_lineage, fresh_output_path
 from loomwork.sources.tables import read_table
 
@@ -121,3 +124,62 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = extract_main_text(pages, fit_block_labeller(pages))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every text, the one with most repeats, and digests of all runs and of the rest of the text."""
+    found = docs.select("doc_id", find_periodic_runs(F.col("text")).alias("found")).select(
+        "doc_id", F.arrays_zip("found.start", "found.length", "found.period").alias("runs"), F.col("found.collapsed").alias("collapsed")
+    )
+    repeats = lambda a, b: a["length"] * b["period"]  # compares a's length / period with b's, in whole numbers
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(repeats(run, best) > repeats(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"), lines.alias("lines"), "collapsed").select(
+        "doc_id",
+        "n_runs",
+        "most.start",
+        "most.length",
+        "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join("lines", ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def multilingual_token_ids(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text decoded from them.
+
+    ``ranks`` is a rank file on the driver, by default the 50,000-token one for many languages in
+    the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
+        rank_file = file.read()
+    docs = read_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", encode_texts(F.col("text"), rank_file).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), rank_file), 256).alias("decoded_sha256"),
+    )
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for each ``conv_id`` of ``conversations``, without turns too."""
+    found = repair_conversations(turns)
+    lines = F.array_join(F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"])), "\n")
+    part = F.struct("part", "edits", F.when(F.size("turns") > 0, lines).alias("lines"))
+    counts = ["blank", "duplicate", "truncated", "illegal", "cost"]
+    whole = found.groupBy("conv_id").agg(
+        (F.max("last_turn") - F.min("first_turn") + 1 - F.sum("n_turns")).alias("gaps"),
+        *(F.sum(c).alias(c) for c in counts),
+        F.array_sort(F.collect_list(part)).alias("parts"),
+    ).withColumnRenamed("conv_id", "found_id")
+    ids = conversations.select("conv_id").distinct()
+    text = lambda field, between: F.coalesce(F.array_join(F.transform("parts", lambda p: p[field]), between), F.lit(""))
+    return ids.join(whole, ids["conv_id"].eqNullSafe(whole["found_id"]), "left").select(
+        "conv_id",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ["gaps", *counts]),
+        text("edits", "").alias("audit"),
+        F.sha2(text("lines", "\n"), 256).alias("repaired_sha256"),
+    )
