@@ -118,6 +118,14 @@ def ranked_vocabulary(terms: DataFrame, vocab_size: int, min_docs: int = 1) -> D
     return top.select((F.row_number().over(w) - 1).cast("int").alias("term_index"), "term", "occurrences", "documents")
 
 
+def pruned_vocabulary(terms: DataFrame, vocab_size: int, col: str = "terms") -> DataFrame:
+    """Cap at ``vocab_size`` by rank first, then drop one-character and all-digit terms (no refill)."""
+    ranked = ranked_vocabulary(term_table(terms, col), vocab_size)
+    kept = ranked.where((F.length("term") > 1) & ~F.col("term").rlike(r"\A[0-9]+\z"))
+    w = Window.orderBy("term_index")
+    return kept.select((F.row_number().over(w) - 1).cast("int").alias("term_index"), "term", "occurrences", "documents")
+
+
 def vocabulary_model(vocab: DataFrame, input_col: str, output_col: str, limit: int) -> CountVectorizerModel:
     """A CountVectorizerModel whose slot i is the term with ``term_index`` i (bounded size)."""
     rows = vocab.where(F.col("term_index") < limit).select("term_index", "term").collect()

@@ -14,13 +14,21 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     LogisticRegression,
     LogisticRegressionModel,
 )
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel, Word2Vec
+from pyspark.ml.feature import (
+    CountVectorizerModel,
+    IndexToString,
+    StopWordsRemover,
+    StringIndexer,
+    StringIndexerModel,
+    Word2Vec,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +37,7 @@ from loomwork.functions.vectors import to_array, vector_to_map
 from loomwork.operators import metrics as M
 from loomwork.operators import segmentation as S
 from loomwork.operators import text as T
+from loomwork.operators.stages import DictionarySegmenter, PrunedCountVectorizer
 from loomwork.session import cut_lineage, state_path
 from loomwork.sources.parsers import parse_news, parse_news_codes
 from loomwork.sources.tables import read_table
@@ -80,16 +89,6 @@ def label_index_table(articles: DataFrame) -> DataFrame:
     return articles.sparkSession.createDataFrame(data, "label string, label_index double, articles bigint")
 
 
-def pruned_vocabulary(terms: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """Cap at ``vocab_size`` by rank first, then drop one-character and all-digit terms (no refill)."""
-    ranked = T.ranked_vocabulary(T.term_table(terms, "terms"), vocab_size)
-    kept = ranked.where((F.length("term") > 1) & ~F.col("term").rlike(r"\A[0-9]+\z"))
-    from pyspark.sql import Window
-
-    w = Window.orderBy("term_index")
-    return kept.select((F.row_number().over(w) - 1).cast("int").alias("term_index"), "term", "occurrences", "documents")
-
-
 class NewsPreprocessor:
     """Fitted news preprocessing state: label index, vocabulary, segmentation pattern and stop list."""
 
@@ -149,7 +148,7 @@ def fit_preprocessor(spark: SparkSession, articles: DataFrame, terms: DataFrame,
     indexer = StringIndexerModel.from_labels(
         [r["label"] for r in label_rows], inputCol="label", outputCol="label_index", handleInvalid="error"
     )
-    vocab = pruned_vocabulary(terms)
+    vocab = T.pruned_vocabulary(terms, VOCAB_SIZE)
     vocab_model = T.vocabulary_model(vocab, "terms", "counts", VOCAB_SIZE)
     NewsPreprocessor.save_state(state_dir, indexer, vocab_model)
     return labels, vocab
@@ -281,7 +280,7 @@ def news_tag_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pruned vocabulary of the whole feed, stored: ``term_index, term, occurrences, documents``."""
     lines, pattern = _inputs(spark, data_dir)
-    vocab = cut_lineage(pruned_vocabulary(clean_terms(parse_news(lines), pattern, _stop_words(spark, data_dir))))
+    vocab = cut_lineage(T.pruned_vocabulary(clean_terms(parse_news(lines), pattern, _stop_words(spark, data_dir)), VOCAB_SIZE))
     model = T.vocabulary_model(vocab, "terms", "counts", VOCAB_SIZE)
     model.write().overwrite().save(f"{default_state_dir(spark, data_dir, 'full')}/vocabulary")
     return vocab
@@ -417,10 +416,45 @@ def news_predict_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_stored(_dealt(held_out(lines)), lexicon, stop_words, state)
 
 
+def news_pipeline(words: list[str], stop_words: list[str]) -> Pipeline:
+    """Every step from a labelled article's ``label`` and ``content`` to its predicted category, as one unfitted pipeline."""
+    return Pipeline(stages=[
+        StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="error"),
+        DictionarySegmenter(words=words, minLength=MIN_TERM_LEN, minTerms=MIN_TERMS, inputCol="content", outputCol="all_terms"),
+        StopWordsRemover(inputCol="all_terms", outputCol="terms", stopWords=stop_words, caseSensitive=False, locale="en_US"),
+        PrunedCountVectorizer(vocabSize=VOCAB_SIZE, inputCol="terms", outputCol="counts"),
+        _logistic(),
+    ])
+
+
+def news_pipeline_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store the whole pipeline, load it back and score held-out articles with both copies.
+
+    Returns ``line_no, label_index, features, fitted_probability, reloaded_probability, prediction``. Neither
+    loading nor scoring reads the lexicon or stop words again.
+    """
+    lines = _dealt(read_table(spark, data_dir, "news_lines"))
+    pipeline = news_pipeline(S.dictionary_words(read_table(spark, data_dir, "lexicon")), _stop_words(spark, data_dir))
+    state = default_state_dir(spark, data_dir, "pipeline")
+    pipeline.write().overwrite().save(f"{state}/unfitted")
+    fitted = pipeline.fit(cut_lineage(parse_news(training(lines)).select("label", "content")))
+    fitted.write().overwrite().save(f"{state}/fitted")
+    reloaded = PipelineModel.load(f"{state}/fitted")
+
+    articles = parse_news(held_out(lines)).select("line_no", "label", "content")
+    by_fitted = fitted.transform(articles).select("line_no", to_array("probability").alias("fitted_probability"))
+    by_reloaded = reloaded.transform(articles).select(
+        "line_no", "label_index", vector_to_map("counts").alias("features"), to_array("probability").alias("reloaded_probability"), "prediction"
+    )
+    return by_reloaded.join(by_fitted, "line_no").select(
+        "line_no", "label_index", "features", "fitted_probability", "reloaded_probability", "prediction"
+    )
+
+
 # DuckDB SQL stating each deterministic job's result.
 NEWS_PARSE_LABEL_SQL = """
 WITH s AS (SELECT line_no, string_split(regexp_replace(line, 'ï+$', ''), 'ï') AS f FROM news_lines),
-c AS (SELECT line_no, f, string_split(f[1], '|')[-1] AS category FROM s WHERE len(f) >= 4),
+c AS (SELECT line_no, f, string_split(regexp_replace(f[1], '[|]+$', ''), '|')[-1] AS category FROM s WHERE len(f) >= 4),
 l AS (SELECT line_no, f, CASE WHEN contains(category, '文化') THEN '文化' WHEN contains(category, '财经') THEN '财经'
                           WHEN contains(category, '军事') THEN '军事' WHEN contains(category, '体育') THEN '体育' END AS label
       FROM c)
@@ -428,7 +462,7 @@ SELECT line_no, label, f[2] AS title, f[3] AS time, f[4] AS content FROM l WHERE
 """
 NEWS_LABEL_CODES_SQL = """
 WITH s AS (SELECT line_no, string_split(regexp_replace(line, 'ï+$', ''), 'ï') AS f FROM news_lines),
-c AS (SELECT line_no, f, string_split(f[1], '|')[-1] AS category FROM s WHERE len(f) >= 4),
+c AS (SELECT line_no, f, string_split(regexp_replace(f[1], '[|]+$', ''), '|')[-1] AS category FROM s WHERE len(f) >= 4),
 l AS (SELECT line_no, f, CASE WHEN contains(category, '文化') THEN 0.0 WHEN contains(category, '财经') THEN 1.0
                           WHEN contains(category, '军事') THEN 3.0 END::DOUBLE AS code FROM c)
 SELECT line_no, code, f[2] AS title, f[3] AS time, f[4] AS content FROM l WHERE code IS NOT NULL

@@ -10,16 +10,18 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from threading import Lock
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.functions.strings import md5_bucket
+from loomwork.operators.recommend import best_items
 from loomwork.operators.relational import describe_columns
 from loomwork.operators.splits import first_k_per_group, keyed_split, range_per_group
 from loomwork.operators.tuning import pick_best
-from loomwork.session import state_path
+from loomwork.session import cut_lineage, state_path
 from loomwork.sources.parsers import parse_ratings as _parse
+from loomwork.sources.parsers import parse_viewers
 from loomwork.sources.tables import read_table
 
 SPLIT_CUTS = [("train", 6000), ("validation", 8000), ("test", 10_000)]
@@ -117,6 +119,15 @@ def factor_dir(spark: SparkSession, data_dir: str) -> str:
     return state_path(spark, "ratings", digest, "als")
 
 
+def store_factors(model: ALSModel, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Store a model's user and item factors (``id, features``) in a new place below ``folder`` and read them back."""
+    base = f"{folder}/{uuid.uuid4().hex}"  # an earlier run's result may still be read
+    model.userFactors.write.parquet(f"{base}/user_factors")
+    model.itemFactors.write.parquet(f"{base}/item_factors")
+    read = model.userFactors.sparkSession.read
+    return read.parquet(f"{base}/user_factors"), read.parquet(f"{base}/item_factors")
+
+
 def score_pairs(pairs: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
     """Dot product of stored user and movie factors; NaN when either side is unseen."""
     u = users.select(F.col("id").alias("user_id"), F.col("features").alias("uf"))
@@ -131,15 +142,39 @@ def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit ALS on training pairs, store both factor tables, and score test rows from the stored tables."""
     r = _holdout(spark, data_dir)
     model = _als().fit(r.where(~F.col("is_test")))
-    base = f"{factor_dir(spark, data_dir)}/{uuid.uuid4().hex}"  # an earlier run's result may still be read
-    model.userFactors.write.parquet(f"{base}/user_factors")
-    model.itemFactors.write.parquet(f"{base}/item_factors")
-    users = spark.read.parquet(f"{base}/user_factors")
-    items = spark.read.parquet(f"{base}/item_factors")
+    users, items = store_factors(model, factor_dir(spark, data_dir))
     scored = score_pairs(r.where("is_test"), users, items)
     return scored.select("line_no", "user_id", "movie_id", "rating", "prediction")
 
 
+def recommend(ratings: DataFrame, viewers: DataFrame, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` best unrated movies for each distinct ``userid`` of ``viewers``: ``user_id, rank, movie_id, score, source``.
+
+    Viewers with ratings get the movies that the factor model, fitted on all ratings and stored
+    below ``folder``, scores highest; the others get the most-rated movies. Ties go to the smaller movie id.
+    """
+    spark = ratings.sparkSession
+    users, movies = store_factors(_als().fit(ratings), folder)
+    viewers = cut_lineage(viewers.select(F.col("userid").alias("id")).distinct())
+    rated = ratings.select("user_id", F.col("movie_id").alias("item_id")).distinct()
+    found = best_items(users.join(viewers, "id", "left_semi"), movies, rated.join(viewers, F.col("user_id") == F.col("id"), "left_semi"), k)
+    by_model = found.select("user_id", "rank", F.col("item_id").alias("movie_id"), "score", F.lit("model").alias("source"))
+
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    top = [r["movie_id"] for r in counts.orderBy(F.desc("n"), "movie_id").limit(k).collect()]
+    new = viewers.join(users, "id", "left_anti")
+    popular = new.select("id", F.posexplode(F.lit(top).cast("array<int>")).alias("place", "movie_id")).select(
+        F.col("id").alias("user_id"), (F.col("place") + 1).alias("rank"), "movie_id", F.lit(None).cast("double").alias("score"), F.lit("popular").alias("source")
+    )
+    return by_model.unionByName(popular)
+
+
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated movies for every viewer, from the rating model or, without ratings, the most-rated ones."""
+    ratings = cut_lineage(parse_ratings(spark, data_dir).select("user_id", "movie_id", "rating"))
+    return recommend(ratings, parse_viewers(read_table(spark, data_dir, "viewer_lines")), factor_dir(spark, data_dir))
+
+
 def ratings_holdout_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 11th to 20th rating as test rows, the earliest 1,000 of them at most."""
     return range_per_group(parse_ratings(spark, data_dir), "user_id", "line_no", start=11, stop=20, most=1_000)

@@ -44,7 +44,8 @@ def _news_fields(lines: DataFrame) -> DataFrame:
 
 
 def _category(path: Column) -> Column:
-    return F.substring_index(path, "|", -1)
+    """Last segment of a category path; empty segments at its end do not count."""
+    return F.substring_index(F.regexp_replace(path, r"\|+\z", ""), "|", -1)
 
 
 def parse_news(lines: DataFrame, label_words=NEWS_LABEL_WORDS) -> DataFrame:

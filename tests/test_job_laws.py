@@ -117,7 +117,7 @@ def test_both_news_classifiers_score_the_same_articles(spark, sf001):
 
 def test_vocabulary_is_capped_before_it_is_pruned(spark):
     terms = spark.createDataFrame([(["123", "123", "123", "abc", "abc", "x", "x", "x", "def"],), (["abc", "def"],)], "terms array<string>")
-    rows = [tuple(r) for r in news.pruned_vocabulary(terms, 3).orderBy("term_index").collect()]
+    rows = [tuple(r) for r in T.pruned_vocabulary(terms, 3).orderBy("term_index").collect()]
     assert rows == [(0, "abc", 3, 2)]
 
 
@@ -165,3 +165,13 @@ def test_merged_plays_are_written_as_text(spark, sf001, tmp_path):
     merged = listening.merge_plays_first_per_pair_to(spark, sf001, str(tmp_path / "out")).collect()
     lines = Counter(r[0] for r in spark.read.text(str(tmp_path / "out"), lineSep="\n").collect())
     assert merged and lines == Counter("\x01".join(r) for r in merged)
+
+
+def test_stored_news_pipeline_scores_alike(spark, sf001):
+    rows = news.news_pipeline_reload(spark, sf001).collect()
+    apart = {r["line_no"]: r for r in news.news_preprocess_apply(spark, sf001).collect()}
+    assert len(rows) == len(apart) > 0
+    for r in rows:
+        assert r["fitted_probability"] == r["reloaded_probability"] and abs(sum(r["fitted_probability"]) - 1) < 1e-9
+        assert r["prediction"] == r["reloaded_probability"].index(max(r["reloaded_probability"]))
+        assert (r["label_index"], r["features"]) == (apart[r["line_no"]]["label_index"], apart[r["line_no"]]["features"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomwork.operators.splits import first_k_per_group, keyed_split
-from loomwork.plans.listening import enrich, merge_first_per_pair
+from loomwork.plans.listening import enrich, genre_audience, merge_first_per_pair
 from loomwork.sources import parsers as P
 
 A = "\u0001"
@@ -24,11 +24,12 @@ def test_news_parse_drops_short_lines_and_uses_last_segment(spark):
         f"x|军事财经{sep}  T3 {sep}t{sep}c{sep}extra",  # two keywords: finance wins by order
         f"x|体育{sep}T4{sep}t{sep}",  # trailing separator: only three fields
         f"x|体育{sep}T5{sep}{sep}c",  # empty time kept
+        f"x|军事||{sep}T6{sep}t{sep}c",  # empty segments at the end do not count
     ]
     got = {r["line_no"]: tuple(r)[1:] for r in P.parse_news(lines(spark, rows)).collect()}
-    assert got == {1: ("文化", "T1", "2019-01-01 00:00:00", "body"), 3: ("财经", "  T3 ", "t", "c"), 5: ("体育", "T5", "", "c")}
+    assert got == {1: ("文化", "T1", "2019-01-01 00:00:00", "body"), 3: ("财经", "  T3 ", "t", "c"), 5: ("体育", "T5", "", "c"), 6: ("军事", "T6", "t", "c")}
     codes = {r["line_no"]: r["code"] for r in P.parse_news_codes(lines(spark, rows)).collect()}
-    assert codes == {1: 0.0, 3: 1.0}
+    assert codes == {1: 0.0, 3: 1.0, 6: 3.0}
 
 
 def test_viewers_fail_on_short_line_or_bad_integer(spark):
@@ -128,3 +129,14 @@ def test_keyed_split_ignores_partitioning(spark):
     two = {tuple(r) for r in keyed_split(df.repartition(5), key, cuts).collect()}
     assert one == two
     assert {s for _, _, s in one} == {"train", "validation", "test"}
+
+
+def test_latest_profile_and_track_count_for_genres(spark):
+    plays = P.parse_plays(lines(spark, [f"1{A}a{A}10{A}1", f"1{A}a{A}10{A}1", f"2{A}a{A}5{A}2", f"3{A}a{A}5{A}2", f"1{A}z{A}5{A}2"]))
+    profiles = ["1,F,,s,x", "2,M,,s,x", "1,M,,s,x"]
+    tracks = [f"a{A}n{A}d{A}99{A}l{A}pop", f"a{A}n{A}d{A}20{A}l{A}rock,,jazz,rock"]
+    expected = [("jazz", "M", 3, 2, 25, 25 / 60), ("rock", "M", 3, 2, 25, 25 / 60)]
+    repeated = ([x for p in profiles for x in (p, p)], [x for t in tracks for x in (t, t)])
+    for own_profiles, own_tracks in ((profiles, tracks), repeated):
+        found = genre_audience(plays, P.parse_profiles(lines(spark, own_profiles)), P.parse_tracks(lines(spark, own_tracks)))
+        assert sorted(tuple(r) for r in found.collect()) == expected
