@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loomwork.llm.rows import stored
 from loomwork.llm.words import alphanumeric_words, bind, lower_ascii
 
 
@@ -82,11 +83,13 @@ def find_passages(
             F.array().cast("array<string>").alias("items"), spans.alias("passages"),
         )
     item_prints = _prints(passages(known, "item").select("length", F.split("passage", " ").alias("words")), [], lengths).distinct()
-    hits = (
+    # Hits are few. Stored, their real size is known, so whole texts need not move to meet them.
+    hits = stored(
         _prints(own.select("id", "version", words.alias("words")), ["id", "version"], lengths)
         .join(item_prints, ["length", "print"])
         .select(F.col("id").alias("hit_id"), F.col("version").alias("hit_version"), "length")
-        .distinct()
+        .distinct(),
+        "passage-hits",
     )
     same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("version") == F.col("hit_version"))
     extended = (

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomwork.llm.components import connected_components
-from loomwork.session import ROW_KEY, cut_lineage, with_row_keys
+from loomwork.llm.rows import ROW_KEY, stored, with_row_keys
+from loomwork.session import cut_lineage
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 #: Shingles whose bits are counted at once; longer documents take more than one turn.
@@ -195,5 +196,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = with_row_keys(docs)
     order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("tie"), F.col(ROW_KEY).alias("row"))
     found = simhash_components(rows.select(order.alias("place"), text_col), "place", text_col, **settings)
-    kept = found.where("place.row = component_id.row").select(F.col("place.row").alias(ROW_KEY))
-    return rows.join(kept, ROW_KEY, "left_semi").select(*docs.columns)
+    others = stored(found.where("place.row <> component_id.row").select(F.col("place.row").alias(ROW_KEY)), "near-copies")
+    return rows.join(others, ROW_KEY, "left_anti").select(*docs.columns)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import corpus_pipeline
 from loomwork.llm.decontaminate import find_passages
+from loomwork.llm.rows import stored
 from loomwork.llm.simhash import simhash_components
 from loomwork.sources.tables import read_table
 
@@ -17,7 +18,7 @@ def test_stages_one_by_one(spark, sf001):
     toxic = {r["doc_id"] for r in read_table(spark, sf001, "labels").where("toxic = 1").collect()}
     results = {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = stage(spark, docs, sf001).cache()
+        docs = stored(stage(spark, docs, sf001), name)
         results[name] = docs
         assert name == "token_files" or docs.columns == columns
     clean = {r["doc_id"] for r in results["toxicity"].collect()}
@@ -41,3 +42,17 @@ def test_rows_with_missing_and_repeated_ids(spark, sf001):
     assert sorted(map(tuple, left.collect()), key=str) == sorted(clean, key=str)
     taken = Counter(map(tuple, corpus_pipeline.mix(spark, spark.createDataFrame(clean, docs.schema), sf001).collect()))
     assert sorted(taken.values()) == [1, 1, 1, 2, 2, 2] and set(taken) == set(clean)
+
+
+def test_no_documents(spark, sf001):
+    docs = read_table(spark, sf001, "documents").limit(0)
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = stored(stage(spark, docs, sf001), name)
+        assert docs.count() == 0
+
+
+def test_one_row_of_equal_copies_stays(spark, sf001):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(None, text, 1), (3, text, 1), (3, text, 1), (3, "another text altogether", 1)], "doc_id long, text string, row int")
+    for table in (docs, stored(docs, "copies-test")):
+        assert sorted(r["text"] for r in corpus_pipeline.drop_copies(spark, table, sf001).collect()) == ["another text altogether", text]
