@@ -1,7 +1,9 @@
 """Prepare a document corpus for training: filter, thin out, mix and encode.
 
 Each stage reads what the one before it wrote, so a lost executor or a stopped job
-costs one stage at most.
+costs one stage at most. Stages decide about rows, not ids: null and repeated ids are
+allowed, null texts count as empty, and an empty table passes through all stages. Only small
+tables of decisions are joined to the texts, which stay where they are read.
 """
 
 from __future__ import annotations
@@ -12,9 +14,10 @@ from pyspark.sql import functions as F
 from loomwork.llm.decontaminate import find_passages
 from loomwork.llm.mixing import cyclic_weights, mix_sources
 from loomwork.llm.queries import encoded_corpus
+from loomwork.llm.rows import ROW_KEY, stored, with_row_keys
 from loomwork.llm.simhash import drop_near_copies
 from loomwork.llm.toxicity import add_toxicity, fit_toxicity_model
-from loomwork.session import ROW_KEY, fresh_output_path, with_row_keys
+from loomwork.session import fresh_output_path
 from loomwork.sources.tables import read_table
 
 
@@ -34,15 +37,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents without any 10-word passage of a benchmark item."""
     rows = with_row_keys(docs)  # ids may be missing or repeated
     found = find_passages(rows, read_table(spark, sf_dir, "benchmark"), id_col=ROW_KEY, window=10)
-    return rows.join(found.where("n_hit > 0").select(ROW_KEY), ROW_KEY, "left_anti").select(*docs.columns)
+    leaks = stored(found.where("n_hit > 0").select(ROW_KEY), "leaks")
+    return rows.join(leaks, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's word target asks for."""
     rows = with_row_keys(docs)  # ids may be missing or repeated
-    mixed = mix_sources(rows, cyclic_weights(rows, [3, 1, 2]), share=1.5, most=2, row_col=ROW_KEY).where("copies > 0")
-    times = mixed.select(ROW_KEY, F.explode(F.sequence(F.lit(1), "copies")))
-    return rows.join(times, ROW_KEY).select(*docs.columns)
+    mixed = mix_sources(rows, cyclic_weights(rows, [3, 1, 2]), share=1.5, most=2, row_col=ROW_KEY)
+    times = stored(mixed.where("copies > 0").select(ROW_KEY, F.col("copies").alias("loomwork_copies")), "copies")
+    taken = rows.join(times, ROW_KEY)
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "loomwork_copies")).alias("loomwork_copy")).drop("loomwork_copy")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

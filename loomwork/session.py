@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,22 +53,6 @@ def fresh_output_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/loomwork-out/{name}-{uuid.uuid4().hex}"
 
 
-#: Column that :func:`with_row_keys` adds.
-ROW_KEY = "loomwork_row"
-
-
-def with_row_keys(df: DataFrame) -> DataFrame:
-    """Store ``df`` in the shared folder with a unique long for each row in :data:`ROW_KEY`, and read it back.
-
-    Being stored, a row has the same key wherever it is read, so results can be joined
-    back to rows whose own ids are missing or repeated.
-    """
-    path = fresh_output_path(df.sparkSession, "rows")
-    keyed = df.withColumn(ROW_KEY, F.monotonically_increasing_id())
-    keyed.write.parquet(path)
-    return df.sparkSession.read.schema(keyed.schema).parquet(path)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
 
