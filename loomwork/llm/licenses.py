@@ -35,10 +35,10 @@ def scan_licenses(
     """Find licence names and notices in whole texts.
 
     The hash of every pair of neighbouring words is joined with the templates' pairs.
-    A match votes for its diagonal: the place where the template would start. Names need
-    all pairs on one diagonal. For notices, diagonals at most ``shift`` words apart
-    are merged, as inserted or missing words move the rest; ``least_part`` of the pairs must
-    be found within a span of about the notice's length. Each vote is checked word by word.
+    A match votes for its diagonal: the place where the template would start. Names and
+    notices of up to three words need all pairs on one diagonal. For longer notices, diagonals at most
+    ``shift`` words apart are merged, over ``2 * shift`` words at most, as inserted or missing words
+    move the rest; ``least_part`` of the pairs must be found. Each vote is checked word by word.
 
     Returns one row per input row: the id, ``n_words``, ``places`` (sorted array of ``start``,
     counted in words from 0, ``length``, ``label``, ``part`` found and ``is_name``). Words are runs
@@ -50,38 +50,38 @@ def scan_licenses(
     pairs = spark.createDataFrame(
         [(i, at, f"{a} {b}", label, is_name, len(words)) for i, words, label, is_name in templates for at, (a, b) in enumerate(zip(words, words[1:]))],
         "template int, at int, pair string, label string, is_name boolean, size int",
-    ).withColumn("pair_hash", F.xxhash64(F.split("pair", " ")[0], F.split("pair", " ")[1]))
+    ).withColumn("pair_hash", F.xxhash64("pair"))
 
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
         "id", F.xxhash64("text").alias("version"), alphanumeric_words(lower_ascii(F.col("text"))).alias("words")
     )
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.size("words") - 2), lambda i: F.xxhash64(F.get("words", i), F.get("words", i + 1))
-    )
+    neighbours = F.transform(F.sequence(F.lit(0), F.size("words") - 2), lambda i: F.concat_ws(" ", F.get("words", i), F.get("words", i + 1)))
     key = ["id", "version", "template", "label", "is_name", "size"]
     votes = (
         own.where(F.size("words") > 1)
-        .select("id", "version", "words", F.posexplode(hashes).alias("word", "pair_hash"))
+        .select("id", "version", F.posexplode(neighbours).alias("word", "found_pair"))
+        .withColumn("pair_hash", F.xxhash64("found_pair"))
         .join(F.broadcast(pairs), "pair_hash")  # the constant templates above: a few hundred rows
-        .where(F.concat_ws(" ", F.get("words", F.col("word")), F.get("words", F.col("word") + 1)) == F.col("pair"))
+        .where(F.col("found_pair") == F.col("pair"))
         .groupBy(*key, (F.col("word") - F.col("at")).alias("diagonal"))
         .agg(F.collect_set("at").alias("found"))
     )
+    exact = F.col("is_name") | (F.col("size") <= 3)
     along = Window.partitionBy("id", "version", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(along)
-    joined = F.when(F.col("is_name") | gap.isNull() | (gap > shift), 1).otherwise(0)
+    first = F.min("diagonal").over(Window.partitionBy("id", "version", "template", "run"))
     places = (
-        votes.withColumn("new", joined)
+        votes.withColumn("new", F.when(exact | gap.isNull() | (gap > shift), 1).otherwise(0))
         .withColumn("run", F.sum("new").over(along))
-        .groupBy(*key, "run")
+        .withColumn("stretch", F.floor((F.col("diagonal") - first) / (2 * shift + 1)))  # long chains of neighbours are cut
+        .groupBy(*key, "run", "stretch")
         .agg(
             F.min(F.col("diagonal") + F.array_min("found")).alias("start"),
             F.max(F.col("diagonal") + F.array_max("found") + 2).alias("end"),
             F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"),
         )
         .withColumn("part", F.col("n_found") / (F.col("size") - 1))
-        .where(F.when(F.col("is_name") | (F.col("size") <= 3), F.col("part") == 1).otherwise(F.col("part") >= least_part))
-        .where(F.col("end") - F.col("start") <= F.col("size") + 2 * shift)
+        .where(F.when(exact, F.col("part") == 1).otherwise(F.col("part") >= least_part))
         .groupBy("id", "version")
         .agg(F.array_sort(F.collect_list(F.struct("start", (F.col("end") - F.col("start")).alias("length"), "label", "part", "is_name"))).alias("places"))
         .select(F.col("id").alias("found_id"), F.col("version").alias("found_version"), "places")

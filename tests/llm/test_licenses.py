@@ -34,3 +34,12 @@ def test_changed_notices_are_found_and_scattered_words_are_not(spark):
     found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: [p["label"] for p in r["places"]] for r in found} == {1: ["bsd"], 2: [], 3: [], 4: ["cc-by-nc"]}
     assert scan_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_short_names_keep_their_label(spark):
+    rows = [(n, "CC BY-NC " * n) for n in range(1, 51)] + [(100 + n, "Creative Commons Attribution " * n) for n in range(1, 51)]
+    bsd = dict(NOTICES)["bsd"]
+    rows += [(200, f"{bsd} " * 30), (201, " ".join(f"w{i}" for i in range(200_000)) + " cc by nc")]
+    found = {r["doc_id"]: [p["label"] for p in r["places"]] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[n] == ["cc-by-nc"] * n and found[100 + n] == ["cc"] * n for n in range(1, 51))
+    assert found[200] == ["bsd"] * 30 and found[201] == ["cc-by-nc"]
