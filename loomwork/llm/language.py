@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from loomwork.llm.samples import bounded_sample
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that are no letters count as blanks.
 _ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint32)
 _BUCKETS = 1 << 16
@@ -46,7 +44,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return "und", 0.0
         score = self.log_prior.copy()
         for buckets in ngram_buckets(text):
@@ -59,14 +57,18 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", training_docs: int = 20_000
 ) -> LanguageModel:
-    """Count n-grams by language over an even sample of about ``training_docs`` labelled documents.
+    """Count n-grams by language over about ``training_docs`` labelled documents, as many of each language if there are.
 
     Texts are counted where they are read; one count for each language and bucket reaches
     the driver. Rows without a text or language are not used; without any, the model knows
     no language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    rows = bounded_sample(labelled.where("text is not null and lang is not null"), training_docs, F.col("id"))
+    labelled = labelled.where("text is not null and lang is not null")
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    rows = labelled.limit(0)
+    for lang in sizes:
+        rows = rows.union(bounded_sample(labelled.where(F.col("lang") == lang), training_docs // len(sizes), F.col("id")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from loomwork.llm.language import add_language, fit_language_model
+import numpy as np
+
+from loomwork.llm.language import LanguageModel, add_language, fit_language_model
 from loomwork.llm.queries import document_languages
 from loomwork.sources.tables import read_table
 
@@ -27,3 +29,8 @@ def test_odd_rows(spark):
     empty = fit_language_model(docs.limit(0))
     assert [r["language"]["lang"] for r in add_language(asked, empty).collect()] == ["und"] * 7
     assert add_language(asked.limit(0), model).collect() == []
+
+
+def test_signs_and_numbers_are_no_letters():
+    model = LanguageModel(["en"], np.zeros(1), np.zeros((1 << 16, 1), np.float32))
+    assert [model.predict(t)[0] for t in ("½ ² ①", "12_3", "é", "漢")] == ["und", "und", "en", "en"]
