@@ -52,21 +52,21 @@ def _together(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[lis
 
 @lru_cache(maxsize=1)
 def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iterable[str]], Iterator[bytes]]:
-    """A function from texts to their token ids (little-endian, 32 bits), without special tokens.
+    """A function from texts to their token ids (little-endian, 32 bits), with nothing added around them.
 
-    Strings of special tokens inside a text are ordinary text. With a plain byte-level
-    tokenizer each distinct piece is encoded once and remembered, up to about
-    ``remembered`` pieces, also for later tasks of the same Python worker; other tokenizers
-    encode every text as a whole.
+    The ids are those of the tokenizer's own defaults. With a plain byte-level tokenizer each
+    distinct piece is encoded once and remembered, up to about ``remembered`` pieces, also for
+    later tasks of the same Python worker. Texts that hold the string of an added token, and all
+    texts of other tokenizers, are encoded as a whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
     made = json.loads(tokenizer_json)
     cut = made["pre_tokenizer"] or {}
     by_piece = made["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
+    added = [token["content"] for token in made["added_tokens"]]
     known: dict[str, bytes] = {}
 
     def encoded(texts: list[str]) -> Iterator[bytes]:
@@ -77,13 +77,14 @@ def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iter
             if not by_piece:
                 yield from encoded(group)
                 continue
-            pieces = [(_ASCII_PIECES if text.isascii() else _PIECES).findall(text) for text in group]
+            whole = [any(token in text for token in added) for text in group]
+            pieces = [[] if w else (_ASCII_PIECES if text.isascii() else _PIECES).findall(text) for w, text in zip(whole, group)]
             if len(known) > remembered:
                 known.clear()
             new = list(set().union(*pieces).difference(known))
             known.update(zip(new, encoded(new)))
-            for own in pieces:
-                yield b"".join(map(known.__getitem__, own))
+            for w, text, own in zip(whole, group, pieces):
+                yield next(encoded([text])) if w else b"".join(map(known.__getitem__, own))
 
     return encode
 

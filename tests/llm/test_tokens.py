@@ -23,7 +23,6 @@ _TEXTS = [
 
 def _ids(name, text):
     tokenizer = Tokenizer.from_file(os.path.join(_FOLDER, name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
