@@ -61,16 +61,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(read_table(spark, data_dir, "documents"), min_words=50)
 
 
-def encoded_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def encoded_corpus(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, remembered: int = 500_000) -> DataFrame:
     """Write the documents' token ids, read the files back and return each document's place and checksum.
 
     ``tokenizer`` is a tokenizer file on the driver, by default the 50,000-token byte-level
-    one in the folder that ``TOKENIZER_DIR`` names. Token 2 ends each document.
+    one in the folder that ``TOKENIZER_DIR`` names. Token 2 ends each document. ``remembered`` is
+    the number of text pieces whose ids a Python worker keeps.
     """
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         model = file.read()
     path = fresh_output_path(spark, "token-ids")
-    write_token_ids(docs, path, model, end_id=2)
+    write_token_ids(docs, path, model, end_id=2, remembered=remembered)
     stored = read_token_ids(spark, path)
     sizes = stored.select(
         "part", "file", "before", "doc_id",

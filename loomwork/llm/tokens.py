@@ -133,17 +133,18 @@ def write_token_ids(
     id_col: str = "doc_id",
     text_col: str = "text",
     file_bytes: int = 16_000_000,
+    remembered: int = 500_000,
 ) -> None:
     """Encode every text, add ``end_id`` and write the ids in ascending order of document id to a new folder.
 
-    Files are numbered in that order and close once they reach ``file_bytes``. Null texts
-    are empty. Rows without an id come first; rows that share an id are ordered by text.
+    Files are numbered in that order and close once they reach ``file_bytes``. A Python worker keeps
+    the ids of about ``remembered`` pieces of text, some 200 bytes each. Null texts are empty. Rows without an id come first; rows that share an id are ordered by text.
     Ids are integers; other columns are not read. An empty table gives no documents.
     """
     ending = b"" if end_id is None else struct.pack("<I", end_id)
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, writer = id_encoder(tokenizer_json), zstandard.ZstdCompressor(level=1)
+        encode, writer = id_encoder(tokenizer_json, remembered), zstandard.ZstdCompressor(level=1)
         frames, plain, doc_ids, size = [], [], [], 0
         for batch in batches:
             for doc_id, ids in zip(batch["id"].tolist(), encode(batch["text"])):
