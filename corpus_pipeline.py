@@ -52,7 +52,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the mix, and each document's place and checksum in them."""
-    return encoded_corpus(spark, docs)
+    return encoded_corpus(spark, docs, remembered=100_000)  # workers also hold what earlier stages left in them
 
 
 STAGES = [
