@@ -13,6 +13,7 @@ from loomwork.functions.strings import decimal_or_null, md5_bucket
 from loomwork.functions.vectors import to_array
 from loomwork.operators import metrics as M
 from loomwork.operators.tuning import holdout_search, pick_best
+from loomwork.session import fresh_output_path
 from loomwork.sources.tables import read_table
 
 FEATURES = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit",
@@ -31,6 +32,54 @@ def demand_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("instant", *[decimal_or_null(c).alias(c) for c in FEATURES], decimal_or_null("cnt").alias("label"))
 
 
+SUMMARY_COLUMNS = ["temp", "atemp", "hum", "windspeed", "cnt"]
+#: Accuracy of the stored quantile sketches: ranks are off by about 0.3% with this size.
+SKETCH_SIZE = 1000
+#: Stands for the month of rows without a real date.
+UNDATED = "undated"
+
+
+def store_month_summaries(hours: DataFrame, folder: str) -> None:
+    """Summarize ``dteday`` and value rows by month and column, and store one partition for each month below ``folder``.
+
+    A month that is stored already is replaced; other months are neither read nor written.
+    """
+    real_date = F.col("dteday").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("dteday").try_cast("date").isNotNull()
+    month = F.when(real_date, F.substring("dteday", 1, 7)).otherwise(UNDATED)
+    value = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in SUMMARY_COLUMNS)))
+    by_month = hours.select(month.alias("month"), value.alias("v")).groupBy("month", "v.column").agg(
+        F.count("v.value").alias("count"), F.sum("v.value").alias("total"), F.min("v.value").alias("min"), F.max("v.value").alias("max"),
+        F.kll_sketch_agg_double("v.value", SKETCH_SIZE).alias("sketch"),
+    )
+    by_month.write.partitionBy("month").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+def summarize_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Summaries of each month, each year and of ``all`` rows, from the stored months alone."""
+    months = spark.read.schema(
+        "month string, column string, count long, total double, min double, max double, sketch binary"
+    ).parquet(folder)
+    periods = F.when(F.col("month") == UNDATED, F.array(F.lit("all"))).otherwise(F.array("month", F.substring("month", 1, 4), F.lit("all")))
+    merged = months.withColumn("period", F.explode(periods)).groupBy("period", "column").agg(
+        F.sum("count").alias("count"), F.sum("total").alias("total"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
+    )
+    known = F.col("count") > 0
+    quantile = lambda q: F.when(known, F.kll_sketch_get_quantile_double("sketch", F.lit(q)))
+    return merged.select(
+        "period", "column", "count", F.when(known, F.col("total") / F.col("count")).alias("mean"), "min",
+        quantile(0.1).alias("p10"), quantile(0.5).alias("p50"), quantile(0.9).alias("p90"), "max",
+    )
+
+
+def demand_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store monthly summaries of hourly demand and weather, and report months, years and the whole from them."""
+    hours = read_table(spark, data_dir, "demand_hours")
+    folder = fresh_output_path(spark, "demand-months")
+    store_month_summaries(hours.select("dteday", *(decimal_or_null(c).alias(c) for c in SUMMARY_COLUMNS)), folder)
+    return summarize_periods(spark, folder)
+
+
 def _test_flag():
     return md5_bucket(F.concat(F.lit("12:"), F.col("instant"))) >= 7000
 

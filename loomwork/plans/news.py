@@ -37,6 +37,7 @@ from loomwork.functions.vectors import to_array, vector_to_map
 from loomwork.operators import metrics as M
 from loomwork.operators import segmentation as S
 from loomwork.operators import text as T
+from loomwork.operators.bootstrap import compare_intervals
 from loomwork.operators.stages import DictionarySegmenter, PrunedCountVectorizer
 from loomwork.session import cut_lineage, state_path
 from loomwork.sources.parsers import parse_news, parse_news_codes
@@ -401,6 +402,18 @@ def news_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def news_compare_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap intervals of both stored classifiers' scores on held-out articles, and of the difference."""
+    pre, train, test, state = prepare_split(spark, data_dir)
+    test = cut_lineage(test)
+    scored = test.select("line_no", "label_index")
+    for kind in ("logistic", "tree"):
+        train_and_store(train, kind, state)
+        found = score(load_classifier(state, kind), pre, test).select("line_no", F.col("prediction").alias(kind))
+        scored = scored.join(found, "line_no")
+    return compare_intervals(scored, "label_index", "logistic", "tree")
+
+
 def predict_stored(lines: DataFrame, lexicon: DataFrame, stop_words: DataFrame, state_dir: str) -> DataFrame:
     """Score lines with the stored preprocessor and logistic classifier; fails when state is missing."""
     pre = NewsPreprocessor.load(state_dir, dictionary_pattern(lexicon), T.stop_word_list(stop_words))

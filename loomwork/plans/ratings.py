@@ -231,6 +231,44 @@ def tune_als_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_als(spark, data_dir, UNCONSTRAINED_GRID, False)
 
 
+HALVING_CANDIDATES = [(rank, reg) for rank in (10, 20, 30) for reg in (0.01, 0.1, 0.4)]
+#: Iterations of each round of the search by halving, and how many candidates go on to the next.
+HALVING_ROUNDS = [(5, 3), (10, 1), (20, 0)]
+
+
+def advancing(errors: list[float], most: int) -> set[int]:
+    """Places of the ``most`` smallest errors; the earlier of equal ones, NaN last."""
+    return set(sorted(range(len(errors)), key=lambda i: (math.isnan(errors[i]), errors[i], i))[:most])
+
+
+def tune_als_halving(spark: SparkSession, data_dir: str, parallelism: int = 4) -> DataFrame:
+    """Search non-negative ALS settings in rounds: all candidates with few iterations, then the best ones with more.
+
+    One row per round and candidate: ``round, rank, reg_param, max_iter, validation_rmse, advances, test_rmse``.
+    """
+    split = ratings_keyed_split(spark, data_dir).select("user_id", "movie_id", "rating", "split").cache()
+    part = lambda name: split.where(F.col("split") == name)
+    candidates, rows = HALVING_CANDIDATES, []
+    try:
+        for number, (iterations, most) in enumerate(HALVING_ROUNDS, 1):
+            fit = lambda c: _als(c[0], iterations, c[1], nonnegative=True).fit(part("train"))
+            if most:
+                with ThreadPoolExecutor(max_workers=parallelism) as pool:
+                    errors = list(pool.map(lambda c: _scored_rmse(fit(c), part("validation")), candidates))
+                tested = None
+            else:
+                model = fit(candidates[0])
+                errors, tested = [_scored_rmse(model, part("validation"))], _scored_rmse(model, part("test"))
+            chosen = advancing(errors, most)
+            rows += [(number, *c, iterations, e, i in chosen, tested) for i, (c, e) in enumerate(zip(candidates, errors))]
+            candidates = [c for i, c in enumerate(candidates) if i in chosen]
+    finally:
+        split.unpersist()
+    return spark.createDataFrame(
+        rows, "round int, rank int, reg_param double, max_iter int, validation_rmse double, advances boolean, test_rmse double"
+    )
+
+
 # DuckDB SQL stating each deterministic job's result.
 PARSE_RATINGS_SQL = """
 WITH s AS (SELECT line_no, string_split(regexp_replace(line, '\\t+$', ''), chr(9)) AS f FROM rating_lines)
