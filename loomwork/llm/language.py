@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.llm.samples import bounded_sample
+from loomwork.llm.samples import balanced_sample
 
 #: ASCII characters that are no letters count as blanks.
 _ASCII = np.array([c if chr(c).isalpha() else 32 for c in range(128)], dtype=np.uint32)
@@ -64,11 +64,7 @@ def fit_language_model(
     no language.
     """
     labelled = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    labelled = labelled.where("text is not null and lang is not null")
-    sizes = dict(labelled.groupBy("lang").count().collect())
-    rows = labelled.limit(0)
-    for lang in sizes:
-        rows = rows.union(bounded_sample(labelled.where(F.col("lang") == lang), training_docs // len(sizes), F.col("id")))
+    rows = balanced_sample(labelled.where("text is not null"), training_docs, F.col("id"), "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
