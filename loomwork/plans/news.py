@@ -28,6 +28,7 @@ from pyspark.ml.feature import (
     StringIndexer,
     StringIndexerModel,
     Word2Vec,
+    Word2VecModel,
 )
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +39,10 @@ from loomwork.operators import metrics as M
 from loomwork.operators import segmentation as S
 from loomwork.operators import text as T
 from loomwork.operators.bootstrap import compare_intervals
+from loomwork.operators.search import search, write_index
 from loomwork.operators.stages import DictionarySegmenter, PrunedCountVectorizer
-from loomwork.session import cut_lineage, state_path
-from loomwork.sources.parsers import parse_news, parse_news_codes
+from loomwork.session import cut_lineage, fresh_output_path, state_path
+from loomwork.sources.parsers import parse_articles, parse_news, parse_news_codes
 from loomwork.sources.tables import read_table
 
 #: Terms kept before pruning, and the number of labels that may be indexed.
@@ -50,6 +52,9 @@ MIN_TERMS = 3
 HOLDOUT_SALT = "12:"
 HOLDOUT_FROM = 8_000
 WORD2VEC_SEED = 42
+#: Passes over the articles, and articles that one part learns from.
+WORD2VEC_PASSES = 5
+WORD2VEC_ROWS = 50_000
 
 
 # ------------------------------------------------------------------ helpers
@@ -291,11 +296,41 @@ def news_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean learned word vector (size 3) of each article's filtered terms: ``line_no, vector``."""
     lines, pattern = _inputs(spark, data_dir)
     terms = filtered_terms(parse_news(lines), pattern).select("line_no", "terms")
-    # Every run deals the same articles in the same order to the training tasks.
-    terms = cut_lineage(terms.sortWithinPartitions("line_no"))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    w2v = Word2Vec(vectorSize=3, minCount=0, seed=WORD2VEC_SEED, numPartitions=tasks, inputCol="terms", outputCol="vec")
-    return w2v.fit(terms).transform(terms).select("line_no", to_array("vec").alias("vector"))
+    model = fit_word_vectors(terms := cut_lineage(terms.sortWithinPartitions("line_no")), size=3)
+    return model.transform(terms).select("line_no", to_array("vec").alias("vector"))
+
+
+def fit_word_vectors(rows: DataFrame, size: int) -> Word2VecModel:
+    """Learn vectors of the words in ``terms``, the same in every run over the same stored rows.
+
+    Each part of the rows learns alone and the parts' vectors are averaged after every pass. So there are
+    only as many parts as the rows need, and several passes.
+    """
+    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows.count() // WORD2VEC_ROWS)
+    learner = Word2Vec(vectorSize=size, minCount=0, seed=WORD2VEC_SEED, numPartitions=parts, maxIter=WORD2VEC_PASSES, inputCol="terms", outputCol="vec")
+    return learner.fit(rows)
+
+
+def related_articles(lines: DataFrame, pattern: str, stop_words: list[str], index_path: str) -> DataFrame:
+    """Index all distinct articles at ``index_path`` and find the ten whose content best matches each one's title."""
+    articles = parse_articles(lines).groupBy("title", "content").agg(F.min("line_no").alias("id"))
+
+    def terms(column: str) -> F.Column:
+        return F.filter(F.transform(S.segment(column, pattern), F.lower), lambda t: t.rlike(r"[\p{L}\p{Nd}]")).alias(column)
+
+    found = articles.select("id", terms("title"), terms("content"))
+    for column in ("title", "content"):
+        found = T.remove_stop_words(found, column, stop_words)
+    found = cut_lineage(found)
+    write_index(found.select("id", F.col("content").alias("terms")), index_path)
+    best = search(lines.sparkSession, index_path, found.select("id", F.col("title").alias("terms")))
+    return best.select(F.col("id").alias("line_no"), "rank", F.col("found_id").alias("related_line_no"), "score")
+
+
+def news_related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a search index of the whole feed and list the articles that best match each article's title."""
+    lines, pattern = _inputs(spark, data_dir)
+    return related_articles(lines, pattern, _stop_words(spark, data_dir), fresh_output_path(spark, "news-index"))
 
 
 # ------------------------------------------------------- preprocessor jobs

@@ -68,6 +68,12 @@ def parse_news(lines: DataFrame, label_words=NEWS_LABEL_WORDS) -> DataFrame:
     ).where(F.col("label").isNotNull())
 
 
+def parse_articles(lines: DataFrame) -> DataFrame:
+    """``line_no, title, content`` of every line with at least four fields, whatever its category."""
+    f = F.col("f")
+    return _news_fields(lines).select("line_no", F.get(f, 1).alias("title"), F.get(f, 3).alias("content"))
+
+
 def parse_news_codes(lines: DataFrame, codes=NEWS_LABEL_CODES) -> DataFrame:
     """Numerically coded articles (culture 0, finance 1, military 3); others dropped."""
     f = _news_fields(lines)

@@ -175,3 +175,13 @@ def test_stored_news_pipeline_scores_alike(spark, sf001):
         assert r["fitted_probability"] == r["reloaded_probability"] and abs(sum(r["fitted_probability"]) - 1) < 1e-9
         assert r["prediction"] == r["reloaded_probability"].index(max(r["reloaded_probability"]))
         assert (r["label_index"], r["features"]) == (apart[r["line_no"]]["label_index"], apart[r["line_no"]]["features"])
+
+
+def test_words_in_like_contexts_lie_close_together(spark):
+    chance = np.random.default_rng(3)
+    fields = [[f"{kind}{i}" for i in range(6)] for kind in ("fruit", "metal")]  # made-up words that never meet
+    rows = [(chance.choice(fields[i % 2], 20).tolist(),) for i in range(600)]
+    vectors = {r["word"]: r["vector"].toArray() for r in news.fit_word_vectors(spark.createDataFrame(rows, "terms array<string>").coalesce(1), 8).getVectors().collect()}
+    cosine = lambda a, b: vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b])
+    alike = np.mean([cosine(a, b) for field in fields for a in field for b in field if a < b])
+    assert alike > np.mean([cosine(a, b) for a in fields[0] for b in fields[1]]) + 0.3
