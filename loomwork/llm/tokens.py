@@ -67,11 +67,18 @@ def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iter
     cut = made["pre_tokenizer"] or {}
     by_piece = made["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
     added = [token["content"] for token in made["added_tokens"]]
+    tokenizer.encode_special_tokens = bool(by_piece)  # pieces hold no added token, so none is sought in them
     known: dict[str, bytes] = {}
 
     def encoded(texts: list[str]) -> Iterator[bytes]:
         return (struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
+    def encoded_whole(text: str) -> bytes:
+        tokenizer.encode_special_tokens = False
+        ids = next(encoded([text]))
+        tokenizer.encode_special_tokens = True
+        return ids
+
     def encode(texts: Iterable[str]) -> Iterator[bytes]:
         for group in _together(texts):
             if not by_piece:
@@ -84,7 +91,7 @@ def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iter
             new = list(set().union(*pieces).difference(known))
             known.update(zip(new, encoded(new)))
             for w, text, own in zip(whole, group, pieces):
-                yield next(encoded([text])) if w else b"".join(map(known.__getitem__, own))
+                yield encoded_whole(text) if w else b"".join(map(known.__getitem__, own))
 
     return encode
 
