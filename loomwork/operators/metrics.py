@@ -62,6 +62,25 @@ def multiclass_metrics(df: DataFrame, label: str = "label", prediction: str = "p
     return out.select(*g, F.col("rows").cast("bigint"), "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
+def ranking_metrics(lists: DataFrame, liked: DataFrame, k: int = 10) -> DataFrame:
+    """One row: ``viewers, hit_rate, recall, ndcg, movies`` of recommended lists.
+
+    ``lists`` has ``user_id, rank, item_id`` with ranks from 1 to ``k``; ``liked`` has one row of ``user_id, item_id`` for
+    each liked item. Every user of ``liked`` counts, also one without a list. ``movies`` counts the different listed items.
+    """
+    gain = lambda rank: 1 / F.log2(rank + F.lit(1.0))
+    ideal = F.aggregate(F.sequence(F.lit(1), F.least(F.col("n_liked"), F.lit(k)).cast("int")), F.lit(0.0), lambda total, rank: total + gain(rank))
+    listed = lists.join(liked, ["user_id", "item_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("hits"), F.sum(gain(F.col("rank"))).alias("gain"))
+    users = liked.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_liked")).join(listed, "user_id", "left").na.fill(0, ["hits", "gain"])
+    scores = users.agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.avg((F.col("hits") > 0).cast("double")).alias("hit_rate"),
+        F.avg(F.col("hits") / F.col("n_liked")).alias("recall"),
+        F.avg(F.col("gain") / ideal).alias("ndcg"),
+    )
+    return scores.join(lists.agg(F.count_distinct("item_id").alias("movies")))  # one row each
+
+
 def binary_area(df: DataFrame, label: str, score: str, metric: str = "areaUnderROC", num_bins: int = 0) -> float:
     """Area under the ROC or precision-recall curve of ``score`` against a 0/1 label.
 

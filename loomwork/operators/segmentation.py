@@ -149,3 +149,41 @@ def tag_terms(df: DataFrame, key: str, col: str, lexicon: DataFrame, out: str =
     pair = F.when(F.col("pos").isNotNull(), F.struct("pos", "t"))  # a row without terms has no pairs
     gathered = tagged.groupBy(key).agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
     return gathered.select(key, F.transform("pairs", lambda p: p["t"]).alias(out))
+
+
+def segment_statistics(docs: DataFrame, group: str, col: str, lexicon: DataFrame, word_col: str = "word") -> DataFrame:
+    """How well a lexicon covers segmented texts, by ``group``.
+
+    Returns ``group, articles, tokens, dictionary_hits, distinct_words, unknown_characters, distinct_unknown,
+    other_tokens, coverage``. Tokens that start with an ASCII letter or digit, and single characters that are no letters, are
+    "other"; coverage is the share of known code points among all that a lexicon could hold. Equal tokens are counted
+    before they meet the lexicon.
+    """
+    # A NULL before the tokens stands for the text itself, so one without tokens is counted too.
+    each = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col(col)))
+    counted = docs.select(group, each.alias("token")).groupBy(group, "token").agg(F.count(F.lit(1)).alias("n"))
+    words = lexicon.select(F.col(word_col).alias("token")).distinct().withColumn("known", F.lit(True))
+    token = F.col("token")
+    kind = (
+        F.when(token.isNull(), "article")
+        .when(token.rlike(r"\A[A-Za-z0-9]"), "other")
+        .when(F.col("known"), "hit")
+        .when(token.rlike(r"\A\p{L}"), "unknown")
+        .otherwise("other")
+    )
+    kinds = counted.join(words, "token", "left").select(group, "n", kind.alias("kind"), F.length("token").alias("length"))
+    of = lambda name, value: F.coalesce(F.sum(F.when(F.col("kind") == name, value)), F.lit(0))
+    sums = kinds.groupBy(group).agg(
+        of("article", F.col("n")).alias("articles"),
+        of("hit", F.col("n")).alias("dictionary_hits"),
+        F.count_if(F.col("kind") == "hit").alias("distinct_words"),
+        of("unknown", F.col("n")).alias("unknown_characters"),
+        F.count_if(F.col("kind") == "unknown").alias("distinct_unknown"),
+        of("other", F.col("n")).alias("other_tokens"),
+        of("hit", F.col("n") * F.col("length")).alias("known"),
+    )
+    return sums.select(
+        group, "articles", (F.col("dictionary_hits") + F.col("unknown_characters") + F.col("other_tokens")).alias("tokens"), "dictionary_hits",
+        "distinct_words", "unknown_characters", "distinct_unknown", "other_tokens",
+        F.try_divide("known", F.col("known") + F.col("unknown_characters")).alias("coverage"),
+    )

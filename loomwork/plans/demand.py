@@ -4,6 +4,8 @@ quantile buckets, formula features, and linear / tree regressions of demand.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler, VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from loomwork.functions.strings import decimal_or_null, md5_bucket
 from loomwork.functions.vectors import to_array
 from loomwork.operators import metrics as M
 from loomwork.operators.tuning import holdout_search, pick_best
-from loomwork.session import fresh_output_path
+from loomwork.session import cut_lineage, fresh_output_path
 from loomwork.sources.tables import read_table
 
 FEATURES = ["season", "yr", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit",
@@ -39,13 +41,18 @@ SKETCH_SIZE = 1000
 UNDATED = "undated"
 
 
+def calendar_month(day: str) -> F.Column:
+    """The month, such as 2011-02, of a real date in text; else NULL."""
+    real_date = F.col(day).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col(day).try_cast("date").isNotNull()
+    return F.when(real_date, F.substring(day, 1, 7))
+
+
 def store_month_summaries(hours: DataFrame, folder: str) -> None:
     """Summarize ``dteday`` and value rows by month and column, and store one partition for each month below ``folder``.
 
     A month that is stored already is replaced; other months are neither read nor written.
     """
-    real_date = F.col("dteday").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("dteday").try_cast("date").isNotNull()
-    month = F.when(real_date, F.substring("dteday", 1, 7)).otherwise(UNDATED)
+    month = F.coalesce(calendar_month("dteday"), F.lit(UNDATED))
     value = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in SUMMARY_COLUMNS)))
     by_month = hours.select(month.alias("month"), value.alias("v")).groupBy("month", "v.column").agg(
         F.count("v.value").alias("count"), F.sum("v.value").alias("total"), F.min("v.value").alias("min"), F.max("v.value").alias("max"),
@@ -195,6 +202,10 @@ def demand_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _tree() -> DecisionTreeRegressor:
+    return DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=15, maxBins=64, seed=42)
+
+
 def demand_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression tree on the twelve raw features with categorical slots detected on training rows."""
     t = _complete(demand_typed(spark, data_dir), FEATURES + ["label"])
@@ -205,7 +216,7 @@ def demand_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
         indexer = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=24, handleInvalid="skip").fit(train)
         train_ix = indexer.transform(train)
         test_ix = indexer.transform(test)
-        model = DecisionTreeRegressor(featuresCol="features", labelCol="label", maxDepth=15, maxBins=64, seed=42).fit(train_ix)
+        model = _tree().fit(train_ix)
         n_train = train.count()
         n_test_all = test.count()
         res = M.regression_metrics(model.transform(test_ix)).first()
@@ -218,6 +229,39 @@ def demand_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_months(hours: DataFrame, parallelism: int = 4) -> DataFrame:
+    """Forecast every month but the first by a regression tree that has seen earlier months only.
+
+    ``hours`` has ``month``, the features and ``label``, without NULLs. The plain forecast beside it is the mean of
+    earlier hours with equal ``hr`` and ``workingday``, or of all earlier hours where there are none. Codes that no earlier month has
+    get a category of their own. Returns ``month, train_rows, forecast_rows, rmse, baseline_rmse``.
+    """
+    rows = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(hours).select("month", "hr", "workingday", "label", "raw"))
+    months = sorted(r["month"] for r in rows.select("month").distinct().collect())
+
+    def forecast(month: str) -> tuple:
+        earlier, current = rows.where(F.col("month") < month), rows.where(F.col("month") == month)
+        seen = earlier.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("mean")).first()
+        indexer = VectorIndexer(inputCol="raw", outputCol="features", maxCategories=24, handleInvalid="keep").fit(earlier)
+        model = _tree().fit(indexer.transform(earlier))
+        usual = earlier.groupBy("hr", "workingday").agg(F.avg("label").alias("usual"))
+        scored = model.transform(indexer.transform(current)).join(usual, ["hr", "workingday"], "left")
+        rmse = lambda guess: F.sqrt(F.avg((guess - F.col("label")) * (guess - F.col("label"))))
+        found = scored.agg(F.count(F.lit(1)), rmse(F.col("prediction")), rmse(F.coalesce("usual", F.lit(seen["mean"])))).first()
+        return month, seen["n"], *found
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = list(pool.map(forecast, months[1:]))
+    return hours.sparkSession.createDataFrame(found, "month string, train_rows long, forecast_rows long, rmse double, baseline_rmse double")
+
+
+def demand_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of forecasts made month by month, beside that of a plain hourly average."""
+    days = read_table(spark, data_dir, "demand_hours")
+    typed = days.select(calendar_month("dteday").alias("month"), *(decimal_or_null(c).alias(c) for c in FEATURES), decimal_or_null("cnt").alias("label"))
+    return backtest_months(_complete(typed, ["month", *FEATURES, "label"]))
+
+
 # DuckDB SQL stating each deterministic job's result.
 def _typed_sql_col(c: str, alias: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "

@@ -264,6 +264,11 @@ def news_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmented(parse_news(lines), pattern).select("line_no", "label", "tokens")
 
 
+def news_segment_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's text the lexicon knows, to judge it before training."""
+    return S.segment_statistics(news_segment(spark, data_dir), "label", "tokens", read_table(spark, data_dir, "lexicon"))
+
+
 def news_index_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lexicon word occurrence: ``line_no, offset, word, length``."""
     lines = _dealt(read_table(spark, data_dir, "news_lines"))

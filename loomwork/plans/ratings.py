@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomwork.functions.strings import md5_bucket
+from loomwork.operators.metrics import ranking_metrics
 from loomwork.operators.recommend import best_items
 from loomwork.operators.relational import describe_columns
+from loomwork.operators.similarity import similar_items
 from loomwork.operators.splits import first_k_per_group, keyed_split, range_per_group
 from loomwork.operators.tuning import pick_best
 from loomwork.session import cut_lineage, state_path
@@ -175,6 +177,47 @@ def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(ratings, parse_viewers(read_table(spark, data_dir, "viewer_lines")), factor_dir(spark, data_dir))
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """``user_id, movie_id, rating``: of several ratings of a movie by one viewer, only the last line counts."""
+    return ratings.groupBy("user_id", "movie_id").agg(F.max_by("rating", "line_no").alias("rating"))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies most similar to each movie, judged by viewers who rated both."""
+    latest = latest_ratings(parse_ratings(spark, data_dir)).withColumnRenamed("movie_id", "item_id")
+    return similar_items(latest).select(
+        F.col("item_id").alias("movie_id"), "rank", F.col("similar_id").alias("similar_movie_id"), "similarity", F.col("common_users").alias("common_viewers")
+    )
+
+
+def recommended_lists(train: DataFrame, liked: DataFrame, folder: str, k: int = 10) -> dict[str, DataFrame]:
+    """Up to ``k`` movies that each viewer of ``liked`` has no training rating for, by the rating model and by popularity.
+
+    Popularity is a model of one factor, the number of training rows, and is searched in the same way.
+    """
+    users, movies = store_factors(_als().fit(train), folder)
+    viewers = users.join(liked.select(F.col("user_id").alias("id")), "id", "left_semi")
+    seen = cut_lineage(train.select("user_id", F.col("movie_id").alias("item_id")).distinct().join(liked.select("user_id"), "user_id", "left_semi"))
+    rows = train.groupBy(F.col("movie_id").alias("id")).agg(F.array(F.count(F.lit(1)).cast("double")).alias("features"))
+    alike = viewers.select("id", F.array(F.lit(1.0)).alias("features"))
+    return {"model": best_items(viewers, movies, seen, k), "popular": best_items(alike, rows, seen, k)}
+
+
+def ranking_quality(train: DataFrame, test: DataFrame, folder: str) -> DataFrame:
+    """Hits, recall and discounted gain of recommended movies against those that viewers later rate 4 or more."""
+    liked = latest_ratings(test).where("rating >= 4").join(train.select("user_id"), "user_id", "left_semi")
+    liked = cut_lineage(liked.select("user_id", F.col("movie_id").alias("item_id")))
+    found = [ranking_metrics(cut_lineage(lists), liked).select(F.lit(source).alias("source"), "*")
+             for source, lists in recommended_lists(train, liked, folder).items()]
+    return found[0].unionByName(found[1])
+
+
+def recommend_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the rating model by the ten movies it would recommend, against the most-rated ones."""
+    rows = cut_lineage(_holdout(spark, data_dir))
+    return ranking_quality(rows.where(~F.col("is_test")), rows.where("is_test"), factor_dir(spark, data_dir))
+
+
 def ratings_holdout_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 11th to 20th rating as test rows, the earliest 1,000 of them at most."""
     return range_per_group(parse_ratings(spark, data_dir), "user_id", "line_no", start=11, stop=20, most=1_000)
@@ -231,6 +274,38 @@ def tune_als_unconstrained(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_als(spark, data_dir, UNCONSTRAINED_GRID, False)
 
 
+def search_with_unscored_rows(train: DataFrame, validation: DataFrame, grid=UNCONSTRAINED_GRID, parallelism: int = 4) -> DataFrame:
+    """Search ALS settings by an error that keeps the rows a model cannot score.
+
+    Such a row is predicted as NaN, which makes the whole error NaN, and NaN never wins. One row per candidate:
+    ``rank, reg_param, max_iter, validation_rows, unscored_rows, validation_rmse, is_best``.
+    """
+    train, validation = train.cache(), validation.cache()
+    try:
+        def run(candidate):
+            rank, reg, iterations = candidate
+            scored = _als(rank, iterations, reg, nonnegative=False).fit(train).transform(validation)
+            return cold_start_report(scored).select("total", "unscored", "rmse_all").first()
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            found = list(pool.map(run, grid))
+    finally:
+        train.unpersist()
+        validation.unpersist()
+    finite = [(r["rmse_all"], i) for i, r in enumerate(found) if r["rmse_all"] is not None and not math.isnan(r["rmse_all"])]
+    best = min(finite)[1] if finite else None
+    return train.sparkSession.createDataFrame(
+        [(*candidate, *r, i == best) for i, (candidate, r) in enumerate(zip(grid, found))],
+        "rank int, reg_param double, max_iter int, validation_rows long, unscored_rows long, validation_rmse double, is_best boolean",
+    )
+
+
+def ratings_cold_start_legacy_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show that a single viewer or movie without training rows leaves a search without a winner."""
+    split = ratings_keyed_split(spark, data_dir).select("user_id", "movie_id", "rating", "split")
+    return search_with_unscored_rows(split.where("split = 'train'"), split.where("split = 'validation'"))
+
+
 HALVING_CANDIDATES = [(rank, reg) for rank in (10, 20, 30) for reg in (0.01, 0.1, 0.4)]
 #: Iterations of each round of the search by halving, and how many candidates go on to the next.
 HALVING_ROUNDS = [(5, 3), (10, 1), (20, 0)]
@@ -307,3 +382,15 @@ SELECT total, unscored, total - unscored AS kept,
        CASE WHEN total > 0 THEN sqrt(coalesce(sq, 0) / total) END AS rmse_legacy
 FROM a
 """
+SIMILAR_MOVIES_SQL = f"""
+WITH r AS (SELECT user_id, movie_id, arg_max(rating, line_no)::DOUBLE AS rating FROM ({PARSE_RATINGS_SQL}) GROUP BY user_id, movie_id),
+c AS (SELECT user_id, movie_id, rating - avg(rating) OVER (PARTITION BY user_id) AS c FROM r),
+n AS (SELECT movie_id, sum(c * c) AS norm FROM c GROUP BY movie_id HAVING norm > 1e-12),
+s AS (SELECT a.movie_id, b.movie_id AS similar_movie_id, sum(a.c * b.c) AS product, count(*) AS common_viewers
+      FROM c a JOIN c b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 5),
+q AS (SELECT s.movie_id, similar_movie_id, round(product / sqrt(n.norm * m.norm), 6) AS similarity, common_viewers
+      FROM s JOIN n ON n.movie_id = s.movie_id JOIN n m ON m.movie_id = similar_movie_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS rank,
+       similar_movie_id, similarity, common_viewers
+FROM q WHERE similarity > 0 QUALIFY rank <= 10
+"""

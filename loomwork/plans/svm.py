@@ -9,6 +9,7 @@ estimators.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.stat import ChiSquareTest
@@ -20,7 +21,9 @@ from loomwork.functions.vectors import clear_negative_zero as nz
 from loomwork.functions.vectors import to_array, to_vector
 from loomwork.operators import features as FT
 from loomwork.operators import metrics as M
+from loomwork.operators.clusters import profile_clusters
 from loomwork.operators.tuning import holdout_search, pick_best
+from loomwork.session import cut_lineage
 from loomwork.sources.parsers import parse_libsvm
 from loomwork.sources.tables import read_table
 
@@ -184,6 +187,14 @@ def svm_chi_square_select(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ models
+def svm_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four clusters of the scaled vectors: ``cluster, size, centre, cost``."""
+    scaled = cut_lineage(svm_standard_scale(spark, data_dir)).withColumn("vec", to_vector("scaled"))
+    # Enough rounds for the centres to come to rest.
+    model = KMeans(k=4, seed=123, maxIter=300, featuresCol="vec", predictionCol="cluster").fit(scaled)
+    return profile_clusters(model.transform(scaled).select("scaled", "cluster"), model.clusterCenters())
+
+
 def svm_logistic_assess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Penalized binary logistic regression on a keyed holdout, assessed with all metric families."""
     v = read_svm_vectors(spark, data_dir)

@@ -110,6 +110,23 @@ def parse_plays(lines: DataFrame) -> DataFrame:
     )
 
 
+def checked_plays(lines: DataFrame) -> DataFrame:
+    """``line_no, line, userid, itemid, problem`` of every play line.
+
+    ``problem`` says why ``parse_plays`` drops the line: ``bad_fields`` or ``bad_number``, else NULL.
+    """
+    f = F.col("f")
+    split = lines.select("line_no", "line", split_dropping_trailing(trim_control("line"), CTRL_A).alias("f"))
+    numbers = is_base10_int(F.get(f, 2)) & is_base10_int(F.get(f, 3))
+    problem = F.when(F.size(f) != len(PLAY_FIELDS), "bad_fields").when(~numbers, "bad_number")
+    return split.select("line_no", "line", F.get(f, 0).alias("userid"), F.get(f, 1).alias("itemid"), problem.alias("problem"))
+
+
+def first_fields(lines: DataFrame, sep: str) -> DataFrame:
+    """``line_no, first``: the first field of every trimmed line, however many fields it has."""
+    return lines.select("line_no", F.get(F.split(trim_control("line"), sep, 2), 0).alias("first"))
+
+
 def parse_tracks(lines: DataFrame) -> DataFrame:
     """Tracks: exactly six U+0001 fields with an integer total length; other lines dropped."""
     t = _exact(lines, CTRL_A, TRACK_FIELDS)
