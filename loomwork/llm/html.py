@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from loomwork.llm.lstm import BiLSTMLabeller
 from loomwork.llm.samples import bounded_sample
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+# A quote opens a value only after an equals sign, and only if it is closed; all others are ordinary characters. Tags
+# without an end match up to the end of the page, so that it is read once however many there are.
+_ATTRIBUTES = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)"""
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+){_ATTRIBUTES}|<[!?/][^>]*+(?:>|\Z)", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 #: Elements whose content is no text of the page. The first kind hides everything up to its end tag, also if that is missing.
 _RAW, _SKIPPED = frozenset("script style textarea title".split()), frozenset("template noscript svg select iframe object".split())
 #: The end tag of a page's head, or the first element that cannot stand in one.
-_HEAD_END = re.compile(r"</head\b[^>]*>|<(?!(?:base|link|meta|noscript|script|style|template|title)\b)[a-z]", re.I)
+_HEAD_END = re.compile(r"</head\b[^>]*+(?:>|\Z)|<(?!(?:base|link|meta|noscript|script|style|template|title)\b)[a-z]", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = frozenset(
@@ -53,7 +56,9 @@ def _bucket(token: str, buckets: int) -> int:
 def _element_ends(page: str, tag: str) -> dict[int, int]:
     """Where each ``tag`` element ends, by the end of its start tag; without those that are never closed."""
     unclosed, ends = [], {}
-    for found in re.finditer(rf"""<(/?){tag}(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>""", page, re.I):
+    for found in re.finditer(rf"<(/?){tag}(?=[\s/>]){_ATTRIBUTES}", page, re.I):
+        if page[found.end() - 1] != ">":
+            break
         if not found[1]:
             if tag != "svg" or not found[2].endswith("/"):  # HTML lets only foreign elements close themselves
                 unclosed.append(found.end())
@@ -83,6 +88,8 @@ def page_blocks(page: str | None) -> list[Block]:
     ends: dict[str, dict[int, int]] = {}
     while at < len(page):
         found = _MARKUP.search(page, at)
+        if found and page[found.end() - 1] != ">" and not page.startswith("<!--", found.start()):
+            found = None  # a tag that never ends is text
         text = page[at : found.start() if found else len(page)]
         parts.append(text)
         linked += len(text) if links else 0
@@ -108,9 +115,9 @@ def page_blocks(page: str | None) -> list[Block]:
             at = ends[tag].get(at, at)
         elif tag == "head":  # its end tag may be left out
             end = _HEAD_END.search(page, at)
-            at = end.end() if end and end[0].startswith("</") else at
+            at = end.end() if end and end[0].startswith("</") and end[0].endswith(">") else at
         elif tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
+            end = re.compile(rf"</{re.escape(tag)}\b[^>]*+(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID:
             links = 0

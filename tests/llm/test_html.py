@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -26,6 +28,21 @@ def test_skipped_elements_without_an_end_tag_hide_no_text():
     assert len(page_blocks("<svg><p>x" * 20_000)) == 20_000
 
 
+def test_stray_quotes_hide_no_text():
+    texts = lambda page: [b.text for b in page_blocks(page)]
+    assert texts("<img alt=it's><p>one</p><p>two</p><p>don't go</p> <p>five</p>") == ["one", "two", "don't go", "five"]
+    assert texts('<p class="a"">one two</p><p title = \'x>y\'>three</p><p title="never closed>four') == ["one two", "three", "four"]
+    assert texts("<p>one</p>two <b class='x'") == ["one", "two <b class='x'"]
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    start = time.monotonic()
+    for tag in ("<b ", "<!x ", "</ ", "</p ", '<a b="', "<a b='<c d=\"", "<svg ", "<svg><svg ", "<head></head ", "<script></script "):
+        page_blocks("<p>x</p>" + tag * 100_000)
+        page_blocks("<p>x</p>" + tag * 100_000 + '=">"')
+    assert time.monotonic() - start < 60
+
+
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(1)
     model = BiLSTMLabeller(3, hidden=2)
