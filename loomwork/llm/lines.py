@@ -90,21 +90,23 @@ def repeated_lines(lines: DataFrame, batches: int = 4, fan_in: int = 3) -> DataF
     runs = LineRuns(lines.sparkSession, fan_in=fan_in)
     dropped = []
     bounds = [None, *sorted(set(cuts)), None]
-    for low, high in zip(bounds, bounds[1:]):
-        batch = lines
-        if low is not None:
-            batch = batch.where(F.col("id") > low)
-        if high is not None:
-            batch = batch.where(F.col("id") <= high)
-        held = _stored(batch.groupBy(*_KEY).agg(F.min("id").alias("first"), F.max("id").alias("last")), "line-batch")
-        new = runs.unseen(held)
-        if high is not None:
-            new = runs.add(new).join(held, _KEY)
-        owners = new.select(*_KEY, F.col("first").alias("owner"), F.col("last"))
-        # Lines owned here and held by one document alone are not looked at again.
-        shared = held.join(owners.drop("last"), _KEY, "left").where("owner is null or first < last").select(*_KEY, "owner")
-        dropped.append(_stored(batch.join(shared, _KEY).where("owner is null or id <> owner").drop("owner"), "line-drops"))
-    runs.close()
+    try:
+        for low, high in zip(bounds, bounds[1:]):
+            batch = lines
+            if low is not None:
+                batch = batch.where(F.col("id") > low)
+            if high is not None:
+                batch = batch.where(F.col("id") <= high)
+            held = _stored(batch.groupBy(*_KEY).agg(F.min("id").alias("first"), F.max("id").alias("last")), "line-batch")
+            new = runs.unseen(held)
+            if high is not None:
+                new = runs.add(new).join(held, _KEY)
+            owners = new.select(*_KEY, F.col("first").alias("owner"), F.col("last"))
+            # Lines owned here and held by one document alone are not looked at again.
+            shared = held.join(owners.drop("last"), _KEY, "left").where("owner is null or first < last").select(*_KEY, "owner")
+            dropped.append(_stored(batch.join(shared, _KEY).where("owner is null or id <> owner").drop("owner"), "line-drops"))
+    finally:
+        runs.close()
     found = dropped[0]
     for more in dropped[1:]:
         found = found.unionByName(more)
