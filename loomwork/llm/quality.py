@@ -8,13 +8,6 @@ from pyspark.sql import functions as F
 from loomwork.llm.words import bind, spaced_words
 from loomwork.session import cut_lineage
 
-#: Frequent function words, by language code.
-COMMON_WORDS = {
-    "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "ist", "mit"],
-    "en": ["the", "of", "and", "to", "in", "a", "is", "that", "it", "was"],
-    "es": ["de", "la", "que", "el", "en", "y", "los", "se", "un", "por"],
-    "fr": ["de", "la", "le", "et", "les", "des", "en", "un", "du", "est"],
-}
 #: Classes of characters that are told apart besides white space; all others are mostly lower-case letters.
 CHARACTER_CLASSES = {
     "upper": r"\p{Lu}",
@@ -22,7 +15,8 @@ CHARACTER_CLASSES = {
     "stop": r"[.,;:!?]",
     "mark": r"[\p{P}\p{S}&&[^.,;:!?]]",
 }
-_BINS = sorted({w for words in COMMON_WORDS.values() for w in words})
+#: Common words that stand for a language, and the texts that a language needs to be described by them.
+COMMON_WORDS, MIN_TEXTS = 10, 50
 
 
 def add_repeated_words(rows: DataFrame, words_col: str, name: str, window: int = 3) -> DataFrame:
@@ -53,40 +47,64 @@ def add_repeated_words(rows: DataFrame, words_col: str, name: str, window: int =
     )
 
 
-def divergence(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) between counts and reference shares; null if all counts are zero."""
+def divergence(counts: Column, reference: Column) -> Column:
+    """Jensen-Shannon distance (0 to 1) between counts and reference shares; null if all counts are zero or there is no reference."""
     total = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
     part = lambda p, middle: F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
 
     def distance(shares: Column) -> Column:
-        terms = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
+        terms = F.zip_with(shares, reference, lambda p, q: part(p, (p + q) / 2) + part(q, (p + q) / 2))
         return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda s, x: s + x) / 2, F.lit(0.0)))
 
     return F.when(total > 0, bind(bind(total, lambda t: F.transform(counts, lambda x: x / t)), distance))
 
 
-def _count_of(word: str, words: Column) -> Column:
-    return F.size(F.filter(words, lambda w: w == word)).cast("double")
+def common_words(texts: DataFrame) -> dict[str, list[str]]:
+    """The words that most texts of each language hold, from all of ``texts (lang, words)``.
+
+    A sketch of fixed size counts the words of each language, so rare ones are never shuffled. Languages with
+    fewer than :data:`MIN_TEXTS` texts are left out. The driver gets ten words for each language.
+    """
+    known = texts.where("lang is not null")
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    words = known.select("lang", F.explode(F.array_distinct("words")).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
+    found = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, 10000)").alias("top")).collect()
+    return {r["lang"]: sorted(t["item"] for t in r["top"]) for r in sorted(found) if sizes[r["lang"]] >= MIN_TEXTS}
+
+
+def _counts(common: Column, n_words: Column, listed: Column) -> Column:
+    """How often each listed word is among a text's common ones, and the number of all its other words."""
+    each = F.transform(listed, lambda c: F.size(F.filter(common, lambda w: w == c)).cast("double"))
+    return bind(each, lambda found: F.concat(found, F.array(n_words - F.aggregate(found, F.lit(0.0), lambda s, x: s + x))))
+
+
+def _shares(values: list[float]) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def _hashes(words: list[str]) -> Column:
+    return F.array(*(F.hash(F.lit(w)) for w in words)).cast("array<int>")
 
 
-def _references(measured: DataFrame, min_words: int) -> dict[str, list[list[float]]]:
-    """Usual shares of character classes, common words and other words in the sound texts of each language in :data:`COMMON_WORDS`.
+def _references(measured: DataFrame, lists: dict[str, list[str]], min_words: int) -> dict[str, tuple[list[float], list[float]]]:
+    """Usual shares of character classes, and of common and other words, in the sound texts of each described language.
 
     Medians over all texts, so that broken texts hardly move them.
     """
-    usual = lambda name, total, n: [
-        F.percentile_approx(F.get(name, F.lit(i)) / total, 0.5, 1000).alias(f"{name}{i}") for i in range(n)
-    ]
+    usual = lambda name, n: [F.percentile_approx(F.get(name, F.lit(i)) / F.col(f"n_{name}"), 0.5, 1000).alias(f"{name}{i}") for i in range(n)]
     n_chars = len(CHARACTER_CLASSES) + 2
+    if not lists:
+        return {}
+    listed = F.try_element_at(F.create_map(*(c for lang, words in lists.items() for c in (F.lit(lang), _hashes(words)))), F.col("lang"))
     rows = (
-        measured.where(F.col("lang").isin(*COMMON_WORDS) & (F.col("n_words") >= min_words) & ~F.col("base_failed"))
-        .withColumn("n_chars", F.aggregate("chars", F.lit(0.0), lambda s, x: s + x))
+        measured.where(F.col("lang").isin(*lists) & (F.col("n_words") >= min_words) & ~F.col("base_failed"))
+        .select("lang", "chars", F.aggregate("chars", F.lit(0.0), lambda s, x: s + x).alias("n_chars"), _counts(F.col("common"), F.col("n_words"), listed).alias("own"), F.col("n_words").alias("n_own"))
         .groupBy("lang")
-        .agg(*usual("chars", F.col("n_chars"), n_chars), *usual("common", F.col("n_words"), len(_BINS) + 1))
-        .collect()  # one row for each language in the constant table
+        .agg(*usual("chars", n_chars), *usual("own", COMMON_WORDS + 1))
+        .collect()  # one row for each language
     )
-    shares = lambda xs: [x / (sum(xs) or 1.0) for x in xs]
-    return {r[0]: [shares(r[1 : 1 + n_chars]), shares(r[1 + n_chars :])] for r in rows}
+    shares = lambda xs: [x / (sum(xs) or 1.0) for x in xs if x is not None]  # a language may have fewer common words
+    return {r[0]: (shares(r[1 : 1 + n_chars]), shares(r[1 + n_chars :])) for r in rows}
 
 
 def apply_quality_rules(
@@ -102,11 +120,12 @@ def apply_quality_rules(
 
     ``base_failed``: fewer than ``min_words`` words, or more than half of them in 3-word
     runs that occur twice. Other texts are compared with references that the corpus
-    itself supplies for each known language: the mix of character classes, and the shares of
-    common words and of all others. A text is dropped if its distance from the nearest
-    reference exceeds ``max_char_distance`` or ``max_word_distance``. Where a seventh of the
-    words are common ones, a text without any is 0.28 away. Without references neither
-    comparison takes place. The language column only groups texts for the references.
+    itself supplies for each language with enough texts: the mix of character classes, and the shares of
+    its most common words and of all others. A text is dropped if its characters are further than
+    ``max_char_distance`` from the nearest reference, or its words further than ``max_word_distance``. Where
+    a seventh of the words are common ones, a text without any is 0.28 away. Words are compared with the
+    text's own language and, if that is too far or unknown, with all others, as texts mix languages.
+    Words of a language without a reference are not compared.
 
     Returns one row per input row: the id, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``base_failed``, ``char_distance``,
@@ -117,9 +136,11 @@ def apply_quality_rules(
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     inner = F.col("words")
     classes = [F.regexp_count("text", F.lit(pattern)) for pattern in CHARACTER_CLASSES.values()]
-    common = F.filter(inner, lambda w: w.isin(*_BINS))
+    split = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text.alias("text"), spaced_words(text).alias("words"), lines.alias("lines"))
+    lists = common_words(split.select("lang", "words").where(F.size("words") >= min_words))
+    listed = sorted({word for words in lists.values() for word in words})
     measured = (
-        docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), text.alias("text"), spaced_words(text).alias("words"), lines.alias("lines"))
+        split
         .select(
             "id", "lang", "words",
             F.size(inner).cast("long").alias("n_words"),
@@ -128,7 +149,7 @@ def apply_quality_rules(
             F.array(*classes).alias("classes"),
             F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            bind(common, lambda found: F.array(*(_count_of(word, found) for word in _BINS), (F.size(inner) - F.size(found)).cast("double"))).alias("common"),
+            F.transform(F.filter(inner, lambda w: w.isin(listed)), lambda w: F.hash(w)).alias("common"),
         )
     )
     measured = (
@@ -140,11 +161,18 @@ def apply_quality_rules(
         .drop("classes", "rest", "n_chars")
     )
     measured = cut_lineage(measured)
-    references = _references(measured, min_words)
-    nearest = lambda name, at: F.array_min(F.array(*(divergence(F.col(name), r[at]) for r in references.values()))) if references else F.lit(None).cast("double")
+    references = _references(measured, lists, min_words)
+    nearest = lambda found: F.array_min(F.array(*found).cast("array<double>"))
+    chars = nearest([divergence(F.col("chars"), _shares(r[0])) for r in references.values()])
+    from_language = {lang: divergence(_counts(F.col("common"), F.col("n_words"), _hashes(lists[lang])), _shares(r[1])) for lang, r in references.items()}
+    own = F.lit(None).cast("double")
+    for lang, distance in from_language.items():
+        own = F.when(F.col("lang") == lang, distance).otherwise(own)
+    words = bind(own, lambda d: F.when(d <= max_word_distance, d).otherwise(nearest(from_language.values())))
+    comparable = F.col("lang").isNull() | F.col("lang").isin(*references)
     return (
-        measured.withColumn("char_distance", F.when(F.col("n_words") >= min_words, nearest("chars", 0)))
-        .withColumn("word_distance", F.when(F.col("n_words") >= min_words, nearest("common", 1)))
+        measured.withColumn("char_distance", F.when(F.col("n_words") >= min_words, chars))
+        .withColumn("word_distance", F.when((F.col("n_words") >= min_words) & comparable, words))
         .select(
             F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             "char_distance", "word_distance",

@@ -57,5 +57,16 @@ def test_texts_without_common_words_go(spark):
     assert sorted(r["doc_id"] for r in _measured(spark, rows) if not r["kept"]) == [100, 101]
 
 
+def test_languages_are_judged_by_their_own_words(spark):
+    rng = random.Random(11)
+    stems = ["molen", "water", "fiets", "straat", "winkel", "morgen", "kaas", "lamp"]
+    text = lambda common: " ".join(rng.choice(common) if rng.random() < 0.3 else rng.choice(stems) + rng.choice(stems) for _ in range(120)).capitalize() + "."
+    english, dutch = ["the", "of", "and", "to", "in"], ["het", "een", "van", "niet", "op"]
+    few = [(i, text(english), "en") for i in range(60)] + [(100 + i, text(dutch), "nl") for i in range(5)]
+    assert all(r["kept"] and (r["word_distance"] is None) == (r["doc_id"] >= 100) for r in _measured(spark, few))  # too few to describe Dutch
+    many = few + [(200 + i, text(dutch), "nl") for i in range(60)] + [(300, text(dutch), "en"), (301, text(dutch), None), (302, text(stems), "nl")]
+    assert [r["doc_id"] for r in _measured(spark, many) if not r["kept"]] == [302]
+
+
 def test_empty_table(spark):
     assert apply_quality_rules(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
