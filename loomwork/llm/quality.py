@@ -62,14 +62,12 @@ def divergence(counts: Column, reference: Column) -> Column:
 def common_words(texts: DataFrame) -> dict[str, list[str]]:
     """The words that most texts of each language hold, from all of ``texts (lang, words)``.
 
-    A sketch of fixed size counts the words of each language, so rare ones are never shuffled. Languages with
-    fewer than :data:`MIN_TEXTS` texts are left out. The driver gets ten words for each language.
+    A sketch of fixed size counts the words of each language, so rare ones are never shuffled. The driver gets
+    ten words for each language.
     """
-    known = texts.where("lang is not null")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    words = known.select("lang", F.explode(F.array_distinct("words")).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
+    words = texts.where("lang is not null").select("lang", F.explode(F.array_distinct("words")).alias("word")).where(F.col("word").rlike(r"^\p{L}+$"))
     found = words.groupBy("lang").agg(F.expr(f"approx_top_k(word, {COMMON_WORDS}, 10000)").alias("top")).collect()
-    return {r["lang"]: sorted(t["item"] for t in r["top"]) for r in sorted(found) if sizes[r["lang"]] >= MIN_TEXTS}
+    return {r["lang"]: sorted(t["item"] for t in r["top"]) for r in sorted(found)}
 
 
 def _counts(common: Column, n_words: Column, listed: Column) -> Column:
@@ -87,9 +85,9 @@ def _hashes(words: list[str]) -> Column:
 
 
 def _references(measured: DataFrame, lists: dict[str, list[str]], min_words: int) -> dict[str, tuple[list[float], list[float]]]:
-    """Usual shares of character classes, and of common and other words, in the sound texts of each described language.
+    """Usual shares of character classes, and of common and other words, in the sound texts of each language.
 
-    Medians over all texts, so that broken texts hardly move them.
+    Medians over all texts, so that broken texts hardly move them. Languages with fewer than :data:`MIN_TEXTS` are left out.
     """
     usual = lambda name, n: [F.percentile_approx(F.get(name, F.lit(i)) / F.col(f"n_{name}"), 0.5, 1000).alias(f"{name}{i}") for i in range(n)]
     n_chars = len(CHARACTER_CLASSES) + 2
@@ -100,7 +98,9 @@ def _references(measured: DataFrame, lists: dict[str, list[str]], min_words: int
         measured.where(F.col("lang").isin(*lists) & (F.col("n_words") >= min_words) & ~F.col("base_failed"))
         .select("lang", "chars", F.aggregate("chars", F.lit(0.0), lambda s, x: s + x).alias("n_chars"), _counts(F.col("common"), F.col("n_words"), listed).alias("own"), F.col("n_words").alias("n_own"))
         .groupBy("lang")
-        .agg(*usual("chars", n_chars), *usual("own", COMMON_WORDS + 1))
+        .agg(*usual("chars", n_chars), *usual("own", COMMON_WORDS + 1), F.count(F.lit(1)).alias("n_texts"))
+        .where(F.col("n_texts") >= MIN_TEXTS)
+        .drop("n_texts")
         .collect()  # one row for each language
     )
     shares = lambda xs: [x / (sum(xs) or 1.0) for x in xs if x is not None]  # a language may have fewer common words
@@ -140,8 +140,7 @@ def apply_quality_rules(
     lists = common_words(split.select("lang", "words").where(F.size("words") >= min_words))
     listed = sorted({word for words in lists.values() for word in words})
     measured = (
-        split
-        .select(
+        split.select(
             "id", "lang", "words",
             F.size(inner).cast("long").alias("n_words"),
             F.char_length("text").alias("n_chars"),
