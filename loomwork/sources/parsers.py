@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loomwork.functions.strings import (
     is_base10_int,
+    once,
     remove_whitespace,
     split_at_most,
     split_dropping_trailing,
@@ -40,7 +41,7 @@ REVIEW_JSON_FIELDS = ["UserID", "Rating", "ReviewTime", "Review", "MealID"]
 # ---------------------------------------------------------------- news feed
 def _news_fields(lines: DataFrame) -> DataFrame:
     f = split_dropping_trailing("line", NEWS_SEP)
-    return lines.select("line_no", f.alias("f")).where(F.size("f") >= 4)
+    return lines.select("line_no", once(f).alias("f")).where(F.size("f") >= 4)
 
 
 def _category(path: Column) -> Column:
@@ -93,7 +94,7 @@ def parse_news_codes(lines: DataFrame, codes=NEWS_LABEL_CODES) -> DataFrame:
 # ------------------------------------------------------- listening log, exact
 def _exact(lines: DataFrame, sep: str, names: list[str]) -> DataFrame:
     f = split_dropping_trailing(trim_control("line"), sep)
-    parsed = lines.select("line_no", f.alias("f")).where(F.size("f") == len(names))
+    parsed = lines.select("line_no", once(f).alias("f")).where(F.size("f") == len(names))
     return parsed.select("line_no", *[F.get(F.col("f"), i).alias(n) for i, n in enumerate(names)])
 
 
@@ -143,7 +144,7 @@ def parse_keyed(lines: DataFrame, sep: str, names: list[str]) -> DataFrame:
     """
     n = len(names)
     f = split_at_most(remove_whitespace("line"), sep, n)
-    parsed = lines.select("line_no", f.alias("f")).where(F.size("f") >= n)
+    parsed = lines.select("line_no", once(f).alias("f")).where(F.size("f") >= n)
     return parsed.select("line_no", *[F.get(F.col("f"), i).alias(c) for i, c in enumerate(names)])
 
 

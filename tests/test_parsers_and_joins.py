@@ -140,3 +140,10 @@ def test_latest_profile_and_track_count_for_genres(spark):
     for own_profiles, own_tracks in ((profiles, tracks), repeated):
         found = genre_audience(plays, P.parse_profiles(lines(spark, own_profiles)), P.parse_tracks(lines(spark, own_tracks)))
         assert sorted(tuple(r) for r in found.collect()) == expected
+
+
+def test_conditions_on_fields_do_not_cut_the_line_again(spark):
+    rows = lines(spark, [f" {A}u1{A}t1{A}5{A}7{A}{A} \t", f"u2{A}t2{A}5{A}", None])
+    plays = P.parse_plays(rows).where("userid is not null")
+    assert [tuple(r) for r in plays.collect()] == [(1, "u1", "t1", 5, 7)]
+    assert plays._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
