@@ -65,3 +65,14 @@ def test_listeners_get_unplayed_catalogue_tracks(spark):
     for user in {r["userid"] for r in got}:
         own = sorted((r["rank"], r["score"]) for r in got if r["userid"] == user)
         assert [rank for rank, _ in own] == list(range(1, len(own) + 1)) and own == sorted(own, key=lambda x: -x[1])
+
+
+def test_items_beyond_the_longest_ones_are_found_and_ties_kept(spark):
+    chance = random.Random(5)
+    items = [(i, [float(chance.randint(-3, 3)), float(chance.randint(-3, 3))]) for i in range(1500)]
+    users = [(i, [float(chance.randint(-2, 2)), 1.0]) for i in range(6)]
+    longest = sorted(items, key=lambda item: (-sum(x * x for x in item[1]), item[0]))
+    seen = {(0, item) for item, _ in longest[:1020]} | {(1, item) for item, _ in longest[:1495]}
+    frames = [spark.createDataFrame(rows, "id int, features array<float>") for rows in (users, items)]
+    found = best_items(*frames, spark.createDataFrame(sorted(seen), "user_id int, item_id int"))
+    assert sorted(tuple(r) for r in found.collect()) == sorted(_full_comparison(users, items, seen, 10))
