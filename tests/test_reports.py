@@ -12,7 +12,7 @@ from loomwork.operators.metrics import ranking_metrics
 from loomwork.operators.segmentation import segment, segment_statistics, segmentation_pattern
 from loomwork.operators.similarity import similar_items
 from loomwork.plans import demand, listening, svm
-from loomwork.plans.ratings import latest_ratings, ranking_quality, recommended_lists, search_with_unscored_rows
+from loomwork.plans.ratings import SEARCH_BLOCK_RATINGS, latest_ratings, ranking_quality, recommended_lists, search_blocks, search_with_unscored_rows
 from loomwork.session import fresh_output_path
 
 
@@ -129,3 +129,7 @@ def test_forecasts_see_earlier_months_only(spark):
         errors = [(np.mean(usual(r)) - r[label]) ** 2 for r in rows if r[0] == month]
         assert baseline == pytest.approx(math.sqrt(np.mean(errors))) and 0 < rmse < 60
     assert demand.backtest_months(table(rows[:5])).collect() == []
+
+
+def test_searches_divide_movies_by_the_number_of_ratings(spark):
+    assert [search_blocks(spark.range(n)) for n in (0, SEARCH_BLOCK_RATINGS - 1, SEARCH_BLOCK_RATINGS, 9 * SEARCH_BLOCK_RATINGS)] == [1, 1, 2, 10]
