@@ -12,7 +12,7 @@ from loomwork.operators.metrics import ranking_metrics
 from loomwork.operators.segmentation import segment, segment_statistics, segmentation_pattern
 from loomwork.operators.similarity import similar_items
 from loomwork.plans import demand, listening, svm
-from loomwork.plans.ratings import SEARCH_BLOCK_RATINGS, latest_ratings, ranking_quality, recommended_lists, search_blocks, search_with_unscored_rows
+from loomwork.plans.ratings import SEARCH_BLOCK_RATINGS, latest_ratings, ranking_quality, recommended_lists, search_als, search_blocks, search_with_unscored_rows
 from loomwork.session import fresh_output_path
 
 
@@ -133,3 +133,10 @@ def test_forecasts_see_earlier_months_only(spark):
 
 def test_searches_divide_movies_by_the_number_of_ratings(spark):
     assert [search_blocks(spark.range(n)) for n in (0, SEARCH_BLOCK_RATINGS - 1, SEARCH_BLOCK_RATINGS, 9 * SEARCH_BLOCK_RATINGS)] == [1, 1, 2, 10]
+
+
+def test_searches_move_factors_to_few_blocks_and_drop_what_they_shuffled(spark):
+    als = search_als(2, rank=3, max_iter=5, reg=0.1, nonnegative=True)
+    assert (als.getNumItemBlocks(), als.getNumUserBlocks()) == (2, 8)
+    assert als.getCheckpointInterval() < als.getMaxIter()
+    assert (als.getRank(), als.getRegParam(), als.getNonnegative()) == (3, 0.1, True)
