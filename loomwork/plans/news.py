@@ -388,10 +388,18 @@ _MODEL_KINDS = {
 }
 
 
+def in_few_parts(rows: DataFrame) -> DataFrame:
+    """Rows in one part for each core at most.
+
+    In every step of a fit each part sends statistics of all terms and labels, however few rows it has.
+    """
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def train_and_store(train: DataFrame, kind: str, state_dir: str) -> str:
     """Fit the ``kind`` classifier on training features and store it, overwriting."""
     make, _ = _MODEL_KINDS[kind]
-    model = make().fit(train.select("label_index", "counts"))
+    model = make().fit(in_few_parts(train.select("label_index", "counts")))
     path = f"{state_dir}/{kind}"
     model.write().overwrite().save(path)
     return path

@@ -75,3 +75,9 @@ def test_intervals_agree_with_plain_resampling(spark):
     alike = compare_intervals(scored, "label", "a", "a").where("subject = 'difference'").collect()
     assert [tuple(r)[3:] for r in alike] == [(0.0, 0.0, 0.0)] * 2
     assert compare_intervals(scored.limit(0), "label", "a", "b").collect() == []
+
+
+def test_classifiers_are_fitted_over_no_more_parts_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = news.in_few_parts(spark.range(0, 500, 1, 10 * cores))
+    assert rows.select(F.spark_partition_id()).distinct().count() == cores and rows.count() == 500
