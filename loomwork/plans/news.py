@@ -163,7 +163,7 @@ def fit_preprocessor(spark: SparkSession, articles: DataFrame, terms: DataFrame,
 def segmented_once(lines: DataFrame, pattern: str, stop_words: list[str]) -> tuple[DataFrame, DataFrame]:
     """``(articles, terms)`` of ``lines``; terms are checkpointed so fitting and featurizing segment once."""
     articles = parse_news(lines)
-    terms = cut_lineage(clean_terms(articles, pattern, stop_words))
+    terms = cut_lineage(clean_terms(dealt_articles(articles), pattern, stop_words))
     return articles, terms
 
 
@@ -175,9 +175,20 @@ def _dealt(lines: DataFrame) -> DataFrame:
     return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), "line_no")
 
 
+def dealt_articles(articles: DataFrame) -> DataFrame:
+    """Articles dealt over all tasks with only what their terms need: ``line_no, label, content``."""
+    return _dealt(articles.select("line_no", "label", "content"))
+
+
+def _stored_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The feed's lines where they are stored, and the segmentation pattern of the lexicon."""
+    return read_table(spark, data_dir, "news_lines"), dictionary_pattern(read_table(spark, data_dir, "lexicon"))
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    """The feed's lines and the segmentation pattern of the lexicon."""
-    return _dealt(read_table(spark, data_dir, "news_lines")), dictionary_pattern(read_table(spark, data_dir, "lexicon"))
+    """The feed's lines, dealt over all tasks, and the segmentation pattern of the lexicon."""
+    lines, pattern = _stored_inputs(spark, data_dir)
+    return _dealt(lines), pattern
 
 
 def dictionary_pattern(lexicon: DataFrame) -> str:
@@ -341,7 +352,7 @@ def news_related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------- preprocessor jobs
 def news_preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit + store the preprocessor on the whole feed; emit ``line_no, label, label_index, features``."""
-    lines, pattern = _inputs(spark, data_dir)
+    lines, pattern = _stored_inputs(spark, data_dir)
     stop_words = _stop_words(spark, data_dir)
     state = default_state_dir(spark, data_dir, "full")
     articles, terms = segmented_once(lines, pattern, stop_words)
@@ -352,13 +363,13 @@ def news_preprocess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_split(spark: SparkSession, data_dir: str) -> tuple[NewsPreprocessor, DataFrame, DataFrame, str]:
     """Fit/store state on training lines, reload it, and featurize both sides of the split."""
-    lines, pattern = _inputs(spark, data_dir)
+    lines, pattern = _stored_inputs(spark, data_dir)
     stop_words = _stop_words(spark, data_dir)
     state = default_state_dir(spark, data_dir, "train")
     articles, train_terms = segmented_once(training(lines), pattern, stop_words)
     fit_preprocessor(spark, articles, train_terms, state)
     pre = NewsPreprocessor.load(state, pattern, stop_words)
-    return pre, pre.featurize(train_terms), pre.transform(held_out(lines)), state
+    return pre, pre.featurize(train_terms), pre.transform(_dealt(held_out(lines))), state
 
 
 def news_preprocess_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,3 +81,12 @@ def test_classifiers_are_fitted_over_no_more_parts_than_cores(spark):
     cores = spark.sparkContext.defaultParallelism
     rows = news.in_few_parts(spark.range(0, 500, 1, 10 * cores))
     assert rows.select(F.spark_partition_id()).distinct().count() == cores and rows.count() == 500
+
+
+def test_only_parsed_articles_are_dealt_out(spark):
+    lines = [f"科技|体育ï{'unread title ' * 200}ï2019ïred apples and red trees", "a line too short"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    dealt = news.dealt_articles(news.parse_news(table))
+    assert dealt.columns == ["line_no", "label", "content"] and [r["label"] for r in dealt.collect()] == ["体育"]
+    _, terms = news.segmented_once(table, r"[A-Za-z]+|\S", ["and"])
+    assert [tuple(r) for r in terms.select("line_no", "terms").collect()] == [(0, ["red", "apples", "red", "trees"])]
