@@ -464,7 +464,7 @@ def news_compare_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_compare_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap intervals of both stored classifiers' scores on held-out articles, and of the difference."""
     pre, train, test, state = prepare_split(spark, data_dir)
-    test = cut_lineage(test)
+    test = cut_lineage(test.drop("features"))  # the same counts stand in a vector
     scored = test.select("line_no", "label_index")
     for kind in ("logistic", "tree"):
         train_and_store(train, kind, state)

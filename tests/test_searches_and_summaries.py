@@ -6,9 +6,10 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from loomwork.operators.bootstrap import compare_intervals
-from loomwork.plans import demand, ratings
+from loomwork.plans import demand, news, ratings
 from loomwork.session import fresh_output_path
 
 
