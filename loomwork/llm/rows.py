@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loomwork.session import fresh_output_path
+from loomwork.session import stored_rows as stored
 
 #: Column that :func:`with_row_keys` adds.
 ROW_KEY = "loomwork_row"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, so that Spark plans later joins by its real size."""
-    path = fresh_output_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def with_row_keys(df: DataFrame) -> DataFrame:
     """Add a key of its own for each row in :data:`ROW_KEY`, the same wherever the row is read.
 

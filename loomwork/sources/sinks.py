@@ -16,6 +16,7 @@ def write_csv(df: DataFrame, path: str) -> None:
        .option("ignoreLeadingWhiteSpace", False)
        .option("ignoreTrailingWhiteSpace", False)
        .option("nullValue", NULL_MARKER)
+       .option("compression", "gzip")
        .csv(path))
 
 

@@ -6,8 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from loomwork.operators.splits import first_k_per_group, keyed_split
+from loomwork.plans import listening
 from loomwork.plans.listening import enrich, genre_audience, merge_first_per_pair
+from loomwork.session import fresh_output_path
 from loomwork.sources import parsers as P
+from loomwork.sources.sinks import read_csv
+from tests.helpers import rows_of_spark
 
 A = "\u0001"
 
@@ -147,3 +151,28 @@ def test_conditions_on_fields_do_not_cut_the_line_again(spark):
     plays = P.parse_plays(rows).where("userid is not null")
     assert [tuple(r) for r in plays.collect()] == [(1, "u1", "t1", 5, 7)]
     assert plays._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def _listening_tables(spark):
+    """A folder with two plays, a listener and a track."""
+    folder = fresh_output_path(spark, "listening")
+    tables = {
+        "play_lines": ["u1\x01t1\x015\x011", "u1\x01t1\x017\x012"],
+        "profile_lines": ["u1,F,30,low,R1"],
+        "track_lines": ["t1\x01A \"song\"\x01, text\x01200\x01R2\x01pop"],
+    }
+    for name, lines in tables.items():
+        spark.createDataFrame(list(enumerate(lines)), "line_no long, line string").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def _file_names(spark, folder):
+    return {f.rsplit("/", 1)[1] for f in spark.read.format("binaryFile").load(folder).select("path").toPandas()["path"]}
+
+
+def test_enriched_plays_are_written_compressed(spark):
+    out = fresh_output_path(spark, "enriched")
+    rows = listening.enrich_plays_to(spark, _listening_tables(spark), out)
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+    assert rows_of_spark(read_csv(spark, out, schema)) == rows_of_spark(rows) and rows.count() == 2
+    assert all(name.endswith(".csv.gz") for name in _file_names(spark, out))
