@@ -1,4 +1,7 @@
-"""Writers for delimited text outputs."""
+"""Writers for delimited text outputs.
+
+Files are compressed with gzip; Spark and other readers unpack them by their name.
+"""
 
 from __future__ import annotations
 
@@ -34,4 +37,4 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_delimited(df: DataFrame, path: str, sep: str = "\u0001") -> None:
     """One text line per row: every column joined by ``sep`` without escaping; NULL becomes empty."""
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    df.select(line.alias("value")).write.mode("errorifexists").text(path)
+    df.select(line.alias("value")).write.mode("errorifexists").text(path, compression="gzip")

@@ -176,3 +176,10 @@ def test_enriched_plays_are_written_compressed(spark):
     schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
     assert rows_of_spark(read_csv(spark, out, schema)) == rows_of_spark(rows) and rows.count() == 2
     assert all(name.endswith(".csv.gz") for name in _file_names(spark, out))
+
+
+def test_merged_plays_are_written_compressed(spark):
+    out = fresh_output_path(spark, "merged")
+    rows = listening.merge_plays_first_per_pair_to(spark, _listening_tables(spark), out).collect()
+    assert [r[0] for r in spark.read.text(out).collect()] == ["\x01".join(r) for r in rows] and [r["watchlen"] for r in rows] == ["5"]
+    assert all(name.endswith(".txt.gz") for name in _file_names(spark, out))
