@@ -70,10 +70,12 @@ def start_score_news(spark: SparkSession, source_dir: str, state_dir: str, lexic
                      stop_words: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Score arriving news lines with the stored preprocessor and logistic classifier.
 
-    State is loaded once when the job starts and never refitted.
+    State is loaded once when the job starts and never refitted. The lines of each arriving file are dealt
+    over all cores, since cutting them into words costs far more than moving them.
     """
     pre = NewsPreprocessor.load(state_dir, dictionary_pattern(lexicon), stop_word_list(stop_words))
     model = load_classifier(state_dir, "logistic")
-    scored = score(model, pre, pre.transform(line_stream(spark, source_dir)))
+    lines = line_stream(spark, source_dir).repartition(spark.sparkContext.defaultParallelism, "line_no")
+    scored = score(model, pre, pre.transform(lines))
     return _start(scored.select("line_no", "label", "prediction", "predicted_label"), output_dir, checkpoint_dir,
                   "score_news_stream")
