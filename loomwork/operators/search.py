@@ -7,8 +7,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Documents, and queries, that one task compares.
+#: Documents that one task compares with queries.
 BLOCK = 20_000
+#: Queries that one task compares with a block at most, in blocks; they take far less memory than documents.
+MOST_QUERIES = 5
+#: Tasks for each core, so that all cores end at about the same time.
+TASKS_PER_CORE = 3
+
+
+def query_parts(queries: int, blocks: int, cores: int, block: int = BLOCK) -> int:
+    """Into how many parts to divide the queries.
+
+    The whole index is sent to each part, so there are only as many as memory needs and the cores can use.
+    """
+    for_memory, most = -(-queries // (MOST_QUERIES * block)), -(-queries // block)
+    return max(1, for_memory, min(most, -(-TASKS_PER_CORE * cores // max(1, blocks))))
 
 
 def write_index(docs: DataFrame, path: str, k1: float = 1.2, b: float = 0.75, block: int = BLOCK) -> None:
@@ -33,17 +46,17 @@ def search(spark: SparkSession, index_path: str, queries: DataFrame, k: int = 10
     """The ``k`` documents that score highest for each of ``queries (id long, terms array<string>)``, itself left out.
 
     Returns ``id, rank, found_id, score``, with scores rounded to 6 decimals and ties to the smaller id. Every
-    block of the index meets every block of queries in a task of its own and gives ``k``
+    block of the index meets every part of the queries in a task of its own and gives ``k``
     documents for each query, so no task or row grows with the corpus.
     """
     index = spark.read.schema("block long, term string, ids array<long>, weights array<double>").parquet(index_path)
     blocks = [r["block"] for r in index.select("block").distinct().collect()]
-    parts = max(1, -(-queries.count() // block))
+    parts = query_parts(queries.count(), len(blocks), spark.sparkContext.defaultParallelism, block)
     every = lambda values: F.explode(F.lit(list(values)).cast("array<bigint>"))
     asked = queries.select("id", F.array_distinct("terms").alias("terms"), F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"), every(blocks).alias("block"))
 
     def best(postings: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
-        rows = []
+        found = [(np.zeros((0, 2), "i8"), np.zeros(0))]
         if len(postings) and len(some):
             docs = np.unique(np.concatenate(postings["ids"].tolist()))
             held = {t: (np.searchsorted(docs, i), w) for t, i, w in zip(postings["term"], postings["ids"], postings["weights"])}
@@ -58,8 +71,9 @@ def search(spark: SparkSession, index_path: str, queries: DataFrame, k: int = 10
                     near = rounded >= np.partition(rounded, -k)[-k]
                     matched, rounded = matched[near], rounded[near]
                 order = np.lexsort((docs[matched], -rounded))[:k]
-                rows += zip([own] * len(order), docs[matched[order]].tolist(), rounded[order].tolist())
-        return pd.DataFrame(rows, columns=["id", "found_id", "score"])
+                found.append((np.column_stack([np.full(len(order), own), docs[matched[order]]]), rounded[order]))
+        ids, scores = map(np.concatenate, zip(*found))
+        return pd.DataFrame({"id": ids[:, 0], "found_id": ids[:, 1], "score": scores})
 
     spread = index.withColumn("part", every(range(parts)))
     found = spread.groupBy("block", "part").cogroup(asked.groupBy("block", "part")).applyInPandas(best, "id long, found_id long, score double")

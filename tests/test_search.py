@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from loomwork.operators.search import search, write_index
+from loomwork.operators.search import BLOCK, MOST_QUERIES, query_parts, search, write_index
 from loomwork.plans.news import related_articles
 from loomwork.session import fresh_output_path
 
@@ -50,3 +50,10 @@ def test_related_articles_ignore_copies(spark):
     )
     got = run(own)
     assert [r[:3] for r in got] == [(1, 1, 2), (1, 2, 3), (2, 1, 1)] and run(own + own) == got
+
+
+def test_the_index_is_sent_to_few_parts_of_the_queries():
+    assert query_parts(0, 0, cores=12) == query_parts(BLOCK, 1, cores=12) == 1
+    assert query_parts(3 * BLOCK, 3, cores=12) == 3  # all cores have work
+    for blocks in (10, 60, 600):
+        assert query_parts(blocks * BLOCK, blocks, cores=12) == max(4 if blocks == 10 else 1, blocks // MOST_QUERIES)
