@@ -156,7 +156,8 @@ def multilingual_token_ids(spark: SparkSession, data_dir: str, ranks: str | None
     with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
         rank_file = file.read()
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", encode_texts(F.col("text"), rank_file).alias("ids"))
+    # As a generator's output the ids are made once, not again for the text decoded from them.
+    encoded = docs.select("doc_id", F.explode(F.array(encode_texts(F.col("text"), rank_file))).alias("ids"))
     return encoded.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),

@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import codecs
 import math
+import struct
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import batched
 
 import numpy as np
@@ -136,6 +137,11 @@ class Transducer:
         return [*ids, *self._states[state][2][-1][1]]
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Tokenizer:
     """Encodes texts and decodes ids by a rank file: a base64 token and its rank in each line."""
 
@@ -143,17 +149,21 @@ class Tokenizer:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self._ranks = {b64decode(token): int(rank) for token, rank in lines}
         self._bytes = {rank: token for token, rank in self._ranks.items()}
-        self._transducer = Transducer(self._ranks)
         self._pieces = regex.compile(pattern)
         self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str, remembered: int = 500_000) -> bytes:
+    @cached_property
+    def _transducer(self) -> Transducer:
+        """Made when a text is first encoded, since decoding needs none."""
+        return Transducer(self._ranks)
+
+    def encode(self, text: str, remembered: int = 300_000) -> bytes:
         """Token ids of a text, little-endian with 32 bits each. Pieces seen before are looked up."""
         pieces = self._pieces.findall(text)
         if len(self._known) > remembered:
             self._known.clear()
         for piece in set(pieces).difference(self._known):
-            self._known[piece] = np.array(self._transducer.encode(piece.encode()), "<u4").tobytes()
+            self._known[piece] = _packed(self._transducer.encode(piece.encode()))
         return b"".join(map(self._known.__getitem__, pieces))
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:

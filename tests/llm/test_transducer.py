@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from base64 import b64decode
@@ -11,7 +12,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+from loomwork.llm.queries import multilingual_token_ids
 from loomwork.llm.transducer import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
+from loomwork.session import fresh_output_path
 
 
 def _rank_file(name):
@@ -60,3 +63,12 @@ def test_columns(spark):
     for r in got:
         assert r["back"] == (r["text"] or "") and np.frombuffer(r["ids"], "<u4").tolist() == library.encode_ordinary(r["text"] or "")
     assert len(got) == 5 and docs.limit(0).collect() == []
+
+
+def test_texts_are_encoded_once_for_ids_and_decoded_text(spark, capsys):
+    folder = fresh_output_path(spark, "texts")
+    spark.createDataFrame([(1, "one two")], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = multilingual_token_ids(spark, folder)
+    found.explain()
+    assert capsys.readouterr().out.count("encode(text") == 1
+    assert found.first()["decoded_sha256"] == hashlib.sha256(b"one two").hexdigest()

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from loomwork.operators.bootstrap import compare_intervals
 from loomwork.plans import demand, news, ratings
 from loomwork.session import fresh_output_path
+from loomwork.sources.tables import read_table
+from loomwork.streaming.jobs import start_score_news
 
 
 def test_halving_keeps_the_smallest_errors(spark, sf001, monkeypatch):
@@ -91,3 +93,15 @@ def test_only_parsed_articles_are_dealt_out(spark):
     assert dealt.columns == ["line_no", "label", "content"] and [r["label"] for r in dealt.collect()] == ["体育"]
     _, terms = news.segmented_once(table, r"[A-Za-z]+|\S", ["and"])
     assert [tuple(r) for r in terms.select("line_no", "terms").collect()] == [(0, ["red", "apples", "red", "trees"])]
+
+
+def test_lines_of_one_arriving_file_are_scored_by_several_tasks(spark, sf001):
+    pre, train, _, state = news.prepare_split(spark, sf001)
+    news.train_and_store(train, "logistic", state)
+    lines, lexicon, stop_words = (read_table(spark, sf001, name) for name in ("news_lines", "lexicon", "stop_words"))
+    source, out, progress = (fresh_output_path(spark, name) for name in ("arriving", "scored", "progress"))
+    lines.coalesce(1).write.parquet(source)
+    start_score_news(spark, source, state, lexicon, stop_words, out, progress).awaitTermination()
+    scored = spark.read.parquet(out)
+    assert scored.select("_metadata.file_name").distinct().count() > 1
+    assert scored.count() == pre.terms(lines).count()
