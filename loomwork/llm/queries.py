@@ -20,7 +20,7 @@ from loomwork.llm.samples import held_out
 from loomwork.llm.simhash import simhash_components
 from loomwork.llm.tokens import read_token_ids, with_starts, write_token_ids
 from loomwork.llm.toxicity import add_toxicity, fit_toxicity_model
-from loomwork.llm.transducer import decode_ids, encode_texts
+from loomwork.llm.transducer import encode_and_decode
 from loomwork.session import cut_lineage, fresh_output_path
 from loomwork.sources.tables import read_table
 
@@ -155,14 +155,12 @@ def multilingual_token_ids(spark: SparkSession, data_dir: str, ranks: str | None
     """
     with open(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
         rank_file = file.read()
-    docs = read_table(spark, data_dir, "documents")
-    # As a generator's output the ids are made once, not again for the text decoded from them.
-    encoded = docs.select("doc_id", F.explode(F.array(encode_texts(F.col("text"), rank_file))).alias("ids"))
-    return encoded.select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_and_decode(docs, rank_file).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), rank_file), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

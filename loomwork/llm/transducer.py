@@ -16,13 +16,15 @@ import struct
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
 from functools import cached_property, lru_cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 #: How the public byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -46,11 +48,11 @@ class Transducer:
 
     def _forget(self) -> None:
         """Start anew with the first state, so that memory stays bounded."""
-        #: State: the last final token, the bytes after it, and each place in them where a token may
-        #: be open with the tokens up to there; the last place is the end.
-        self._states: list[tuple] = [(None, b"", ((0, ()),))]
+        #: State: the last final token if it still matters, then for each place after it where a token may be
+        #: open the bytes read since and the tokens up to there; the last place is the end.
+        self._states: list[tuple] = [(None, b"", ())]
         self._numbers = {self._states[0]: 0}
-        #: State and next byte -> next state; and the tokens that are final by then, if any.
+        #: State and next byte -> next state, or its complement if tokens are final by then; and these tokens.
         self._next: dict[int, int] = {}
         self._final: dict[int, tuple[int, ...]] = {}
         self._pairs: dict[int, bool] = {}
@@ -87,39 +89,46 @@ class Transducer:
 
     def _step(self, number: int, byte: int) -> int:
         """The state after one more byte; notes the tokens that are final by then."""
-        last, pending, places = self._states[number]
-        pending += byte.to_bytes()
-        still_open, whole = [], None
-        for place, tokens in places:
-            token, goes_on = self._readable.get(pending[place:], (None, False))
+        last, *places = self._states[number]
+        readable, pairs, next_byte = self._readable, self._pairs, byte.to_bytes()
+        still_open, paths, whole = [], [], None
+        for read, tokens in zip(places[::2], places[1::2]):
+            read += next_byte
+            if read not in readable:
+                continue
+            token, goes_on = readable[read]
             if token is not None and whole is None:
                 before = tokens[-1] if tokens else last
                 if before is None:
                     whole = (*tokens, token)
                 else:
                     pair = before * len(self._bytes) + token
-                    if pair not in self._pairs:
-                        self._pairs[pair] = self._may_follow(before, token)
-                    if self._pairs[pair]:
+                    if pair not in pairs:
+                        pairs[pair] = self._may_follow(before, token)
+                    if pairs[pair]:
                         whole = (*tokens, token)
             if goes_on:
-                still_open.append((place, tokens))
-        still_open.append((len(pending), whole))
-        step = number << 8 | byte
-        if still_open[0][1]:  # a token follows the last one on every path
-            paths = [path for _, path in still_open]
-            one, other = min(paths), max(paths)  # what these two share, all share
-            shared = next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+                still_open.append(read)
+                paths.append(tokens)
+        still_open.append(b"")
+        paths.append(whole)
+        step, final = number << 8 | byte, ()
+        if paths[0]:  # a token follows the last one on every path
             last = None  # no longer matters, as the next token is known
+            one, other = min(paths), max(paths)  # what these two share, all share
+            shared = len(one) if one == other else next((i for i, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
             if shared:
-                self._final[step] = final = one[:shared]
-                cut = sum(len(self._bytes[t]) for t in final)
-                last, pending = final[-1], pending[cut:]
-                still_open = [(place - cut, path[shared:]) for place, path in still_open]
-        state = last, pending, tuple(still_open)
-        self._next[step] = after = self._numbers.setdefault(state, len(self._states))
+                final = one[:shared]
+                last = final[-1]
+                paths = [path[shared:] for path in paths]
+        state = last, *chain.from_iterable(zip(still_open, paths))
+        after = self._numbers.setdefault(state, len(self._states))
         if after == len(self._states):
             self._states.append(state)
+        if final:
+            self._final[step] = final
+            after = ~after
+        self._next[step] = after
         return after
 
     def encode(self, piece: bytes) -> list[int]:
@@ -132,9 +141,10 @@ class Transducer:
         for byte in piece:
             step = state << 8 | byte
             state = following[step] if step in following else self._step(state, byte)
-            if step in final:
+            if state < 0:
                 ids += final[step]
-        return [*ids, *self._states[state][2][-1][1]]
+                state = ~state
+        return [*ids, *self._states[state][-1]]
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -206,3 +216,24 @@ def decode_ids(ids: Column, rank_file: str, pattern: str = SPLIT_PATTERN) -> Col
         return pd.Series(["".join(tokenizer.decode(np.frombuffer(a, "<u4").tolist())) for a in arrays], dtype=object)
 
     return decode(ids)
+
+
+def encode_and_decode(docs: DataFrame, rank_file: str, text_col: str = "text", pattern: str = SPLIT_PATTERN, rows: int = 100) -> DataFrame:
+    """Replace every text by ``ids``, as :func:`encode_texts` makes them, and ``decoded``, the text decoded from them.
+
+    One Python worker does both and hands on so many ``rows`` at a time, so it holds the ids and decoded
+    texts of few documents. Other columns stay; they have other names than these two.
+    """
+    others = [c for c in docs.columns if c != text_col]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(rank_file, pattern)
+        for batch in batches:
+            for start in range(0, batch.num_rows, rows):
+                texts, *kept = batch.slice(start, rows).columns
+                ids = [tokenizer.encode(t or "") for t in texts.to_pylist()]
+                decoded = ["".join(tokenizer.decode(np.frombuffer(i, "<u4").tolist())) for i in ids]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.binary()), pa.array(decoded, pa.string())], [*others, "ids", "decoded"])
+
+    made = StructType([docs.schema[c] for c in others]).add("ids", BinaryType()).add("decoded", StringType())
+    return docs.select(text_col, *others).mapInArrow(encode, made)

@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from loomwork.llm.queries import multilingual_token_ids
-from loomwork.llm.transducer import SPLIT_PATTERN, Tokenizer, decode_ids, encode_texts
+from loomwork.llm.transducer import SPLIT_PATTERN, Tokenizer, decode_ids, encode_and_decode, encode_texts
 from loomwork.session import fresh_output_path
 
 
@@ -72,3 +72,22 @@ def test_texts_are_encoded_once_for_ids_and_decoded_text(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("encode(text") == 1
     assert found.first()["decoded_sha256"] == hashlib.sha256(b"one two").hexdigest()
+
+
+def test_ids_and_decoded_texts_are_handed_on_in_small_parts(spark):
+    rank_file = _rank_file("byte_bpe_multi_50k.tiktoken")
+    rows = [(None if i % 7 == 0 else i % 5, None if i % 11 == 0 else f"é {i} two" * (i % 4)) for i in range(95)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = encode_and_decode(docs, rank_file, rows=10)
+    library = _library(rank_file)
+    expected = [(i, library.encode_ordinary(t or ""), t or "") for i, t in rows]
+    assert [(r["doc_id"], np.frombuffer(r["ids"], "<u4").tolist(), r["decoded"]) for r in found.collect()] == expected
+    assert encode_and_decode(docs.limit(0), rank_file).collect() == []
+
+
+def test_one_python_worker_encodes_and_decodes(spark, capsys):
+    folder = fresh_output_path(spark, "texts")
+    spark.createDataFrame([(1, "one two")], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    multilingual_token_ids(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert sum(map(plan.count, ("EvalPython", "MapInArrow", "MapInPandas"))) == 1
