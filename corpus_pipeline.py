@@ -9,10 +9,9 @@ tables of decisions are joined to the texts, which stay where they are read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loomwork.llm.decontaminate import find_passages
-from loomwork.llm.mixing import cyclic_weights, mix_sources
+from loomwork.llm.mixing import cyclic_weights, take_mix
 from loomwork.llm.queries import encoded_corpus
 from loomwork.llm.rows import ROW_KEY, stored, with_row_keys
 from loomwork.llm.simhash import drop_near_copies
@@ -43,11 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as its source's word target asks for."""
-    rows = with_row_keys(docs)  # ids may be missing or repeated
-    mixed = mix_sources(rows, cyclic_weights(rows, [3, 1, 2]), share=1.5, most=2, row_col=ROW_KEY)
-    times = stored(mixed.where("copies > 0").select(ROW_KEY, F.col("copies").alias("loomwork_copies")), "copies")
-    taken = rows.join(times, ROW_KEY)
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "loomwork_copies")).alias("loomwork_copy")).drop("loomwork_copy")
+    return take_mix(docs, cyclic_weights(docs, [3, 1, 2]), share=1.5, most=2)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomwork.llm.rows import ROW_KEY, stored, with_row_keys
 from loomwork.llm.words import spaced_words
 from loomwork.session import cut_lineage
 
@@ -130,40 +131,20 @@ def _copies(classes: DataFrame, most: int) -> DataFrame:
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: DataFrame,
-    share: float = 1.5,
-    most: int = 2,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    source_col: str = "source",
-    row_col: str | None = None,
-) -> DataFrame:
-    """How often to take each document so that the sources' words meet weighted targets.
+def _measured(row: list[str], id_col: str, text_col: str, source_col: str) -> list:
+    """Columns that the mix knows of a document: the row, its id, source, size and a hash that orders equal sizes."""
+    return [
+        *row,
+        F.col(id_col).alias("id"),
+        F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("key"),
+        F.size(spaced_words(F.col(text_col))).cast("long").alias("size"),
+        F.xxhash64(id_col, text_col).alias("tie"),
+    ]
 
-    A document's size is its number of words (runs of anything but ASCII white space).
-    The sources of ``weights (source, weight)`` share ``share`` times all words by weight;
-    a target stops at ``most`` times its source's size and the excess goes to the others.
-    A source without a weight gets nothing. No document is taken more than ``most`` times.
 
-    Returns one row per input row: the id, ``size``, ``source_size``, ``target`` (of the
-    source), ``copies`` and ``taken`` (``copies * size``), and ``row_col`` if given, a key that
-    tells rows apart where ids do not; it has no say in the choice. Null sources are one source, null
-    texts have size 0, repeated rows count each. A rerun gives the same copies. Other columns
-    are not read. Documents are first counted by source and size, so a large source costs
-    no more than a small one after that; where many documents share both, they are ranked in parts.
-    """
-    row = [row_col] if row_col else []
-    own = cut_lineage(
-        docs.select(
-            *row,
-            F.col(id_col).alias("id"),
-            F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("key"),
-            F.size(spaced_words(F.col(text_col))).cast("long").alias("size"),
-            F.xxhash64(id_col, text_col).alias("tie"),
-        )
-    )
+def _ranked(docs: DataFrame, weights: DataFrame, share: float, most: int, row: list[str], columns: tuple[str, str, str]) -> DataFrame:
+    """Each document's class (source and size) with its copies, and the document's rank and the quota in its part of the class."""
+    own = cut_lineage(docs.select(*_measured(row, *columns)))
     classes = cut_lineage(own.groupBy("key", "size").agg(F.count("*").alias("n")))
     weighted = weights.select(F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"), "weight")
     sources = cut_lineage(
@@ -192,11 +173,79 @@ def mix_sources(
         .select("key", "size", "part", (F.floor(F.col("extra") * F.col("upto") / F.col("n"))
                 - F.floor(F.col("extra") * (F.col("upto") - F.col("members")) / F.col("n"))).alias("quota"))
     )
-    rank = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("tie", "id"))
+    rank = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy("tie", "id", *row))
+    return dealt.withColumn("rank", rank).join(quotas, ["key", "size", "part"])
+
+
+def mix_sources(
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.5,
+    most: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    row_col: str | None = None,
+) -> DataFrame:
+    """How often to take each document so that the sources' words meet weighted targets.
+
+    A document's size is its number of words (runs of anything but ASCII white space).
+    The sources of ``weights (source, weight)`` share ``share`` times all words by weight;
+    a target stops at ``most`` times its source's size and the excess goes to the others.
+    A source without a weight gets nothing. No document is taken more than ``most`` times.
+
+    Returns one row per input row: the id, ``size``, ``source_size``, ``target`` (of the
+    source), ``copies`` and ``taken`` (``copies * size``), and ``row_col`` if given, a key that
+    tells rows apart where ids do not; it has no say in the choice. Null sources are one source, null
+    texts have size 0, repeated rows count each. A rerun gives the same copies. Other columns
+    are not read. Documents are first counted by source and size, so a large source costs
+    no more than a small one after that; where many documents share both, they are ranked in parts.
+    """
+    row = [row_col] if row_col else []
     times = F.floor(F.col("copies") / F.col("n")) + F.when(F.col("rank") <= F.col("quota"), 1).otherwise(0)
     return (
-        dealt.withColumn("rank", rank)
-        .join(quotas, ["key", "size", "part"])
+        _ranked(docs, weights, share, most, row, (id_col, text_col, source_col))
         .select(*row, F.col("id").alias(id_col), "size", "source_size", "target", times.cast("int").alias("copies"))
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
+
+
+def take_mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    share: float = 1.5,
+    most: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The rows of ``docs``, each as often as :func:`mix_sources` takes it.
+
+    The plan for single rows would grow with the corpus, and joining it would move all texts. So it is
+    put as one row for each source and size, and the last row that gets one more copy in each part of these.
+    Both tables are far smaller than the corpus, and documents look their copies up where they are read.
+    """
+    rows = with_row_keys(docs)  # ids may be missing or repeated
+    columns = (id_col, text_col, source_col)
+    place = F.struct("tie", "id", ROW_KEY)
+    parts = stored(
+        _ranked(rows, weights, share, most, [ROW_KEY], columns)
+        .groupBy("key", "size", "part")
+        .agg(
+            F.first("parts").alias("parts"),
+            F.first(F.floor(F.col("copies") / F.col("n"))).cast("int").alias("each"),
+            F.max(F.when(F.col("rank") <= F.col("quota"), place)).alias("last"),
+        ),
+        "mix",
+    )
+    classes = stored(parts.groupBy("key", "size").agg(F.first("parts").alias("parts"), F.first("each").alias("each")), "mix-classes")
+    lasts = stored(parts.where("last is not null").select("key", "size", "part", "last"), "mix-lasts")
+    found = (
+        rows.select(F.struct(*docs.columns).alias("doc"), *_measured([ROW_KEY], *columns))
+        .join(classes, ["key", "size"], "left")
+        .withColumn("part", F.pmod("tie", "parts"))
+        .join(lasts, ["key", "size", "part"], "left")
+    )
+    copies = F.col("each") + F.when(place <= F.col("last"), 1).otherwise(0)
+    taken = found.select("doc", copies.alias("copies")).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

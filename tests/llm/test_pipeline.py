@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from loomwork.llm.decontaminate import find_passages
-from loomwork.llm.rows import stored
+from loomwork.llm.mixing import cyclic_weights, mix_sources
+from loomwork.llm.rows import ROW_KEY, stored, with_row_keys
 from loomwork.llm.simhash import simhash_components
 from loomwork.sources.tables import read_table
 
@@ -44,6 +47,23 @@ def test_rows_with_missing_and_repeated_ids(spark, sf001):
     assert sorted(taken.values()) == [1, 1, 1, 2, 2, 2] and set(taken) == set(clean)
 
 
+def test_mixing_leaves_texts_where_they_are_read(spark, sf001, capsys):
+    rows = [(i % 9000 or None, "w " * (i % 40), "abc"[i % 3], i) for i in range(30_000)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string, source string, size int"), "mix-test")
+    keyed = with_row_keys(docs)
+    planned = mix_sources(keyed, cyclic_weights(keyed, [3, 1, 2]), row_col=ROW_KEY).join(keyed.select(ROW_KEY, F.col("size").alias("i")), ROW_KEY)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 40_000)  # less than one number for each document takes
+    try:
+        mixed = corpus_pipeline.mix(spark, docs, sf001)
+        mixed.explain()
+        taken = Counter(r["size"] for r in mixed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert taken == {r["i"]: r["copies"] for r in planned.collect() if r["copies"]}
+
+
 def test_no_documents(spark, sf001):
     docs = read_table(spark, sf001, "documents").limit(0)
     for name, stage in corpus_pipeline.STAGES[1:]:
