@@ -18,6 +18,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 import zstandard
@@ -35,6 +37,8 @@ _NO_ID = -(1 << 63)
 _CUTS = r" ?{letter}++|'(?:[stmd]|re|ve|ll)| ?{digit}++| ?[^\s{both}]++|\s+(?!\S)|\s+"
 _PIECES = regex.compile(_CUTS.format(letter=r"\p{L}", digit=r"\p{N}", both=r"\p{L}\p{N}"))
 _ASCII_PIECES = re.compile(_CUTS.format(letter="[A-Za-z]", digit="[0-9]", both="A-Za-z0-9"), re.ASCII)
+#: A space between white space, or at the end after some: the one kind that may stand inside a piece.
+_GAP = re.compile(r" (?!\S)(?<=\s )")
 
 
 def _together(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[list[str]]:
@@ -50,14 +54,46 @@ def _together(texts: Iterable[str], characters: int = 1_000_000) -> Iterator[lis
         yield held
 
 
+class _PieceIds(dict[str, bytes]):
+    """Packed token ids by piece of text; a piece not seen before is encoded when it is looked up."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._cut, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():  # in the byte-level alphabet only the space differs
+            ids = [token.id for token in self._merge(piece.replace(" ", "Ġ"))]
+        else:
+            ids = [token.id for part, _ in self._cut(piece) for token in self._merge(part)]
+        self[piece] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def of(self, text: str) -> bytes:
+        """The ids of a text of any number of pieces."""
+        return b"".join([self[piece] for piece in (_ASCII_PIECES if text.isascii() else _PIECES).findall(text)])
+
+    def of_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text; each distinct word is looked up once."""
+        # No space stands before the first word. Texts with longer gaps are not cut into words.
+        cut = [(text, "", "") if _GAP.search(text) else text.partition(" ") for text in texts]
+        words = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cut], pa.large_string()), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = [" " + word for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        ids = pa.array([self[word] if word in self else self.of(word) for word in distinct], pa.large_binary()).take(coded.indices)
+        _, places, content = ids.buffers()
+        ends = np.frombuffer(places, "<i8", len(ids) + 1)[words.offsets.to_numpy()].tolist()
+        for (first, _, _), start, end in zip(cut, ends, ends[1:]):
+            yield self.of(first) + (content[start:end].to_pybytes() if end > start else b"")
+
+
 @lru_cache(maxsize=1)
 def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iterable[str]], Iterator[bytes]]:
     """A function from texts to their token ids (little-endian, 32 bits), with nothing added around them.
 
-    The ids are those of the tokenizer's own defaults. With a plain byte-level tokenizer each
-    distinct piece is encoded once and remembered, up to about ``remembered`` pieces, also for
-    later tasks of the same Python worker. Texts that hold the string of an added token, and all
-    texts of other tokenizers, are encoded as a whole.
+    The ids are those of the tokenizer's own defaults. With a plain byte-level tokenizer only the
+    distinct words of neighbouring texts are cut into pieces. Each distinct piece is encoded once and
+    remembered, up to about ``remembered`` pieces, also for later tasks of the same Python worker.
+    Texts that hold the string of an added token, and all texts of other tokenizers, are encoded as a whole.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -67,31 +103,22 @@ def id_encoder(tokenizer_json: str, remembered: int = 500_000) -> Callable[[Iter
     cut = made["pre_tokenizer"] or {}
     by_piece = made["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex") and not cut["add_prefix_space"]
     added = [token["content"] for token in made["added_tokens"]]
-    tokenizer.encode_special_tokens = bool(by_piece)  # pieces hold no added token, so none is sought in them
-    known: dict[str, bytes] = {}
+    known = _PieceIds(tokenizer) if by_piece else None
 
     def encoded(texts: list[str]) -> Iterator[bytes]:
         return (struct.pack(f"<{len(e)}I", *e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
-    def encoded_whole(text: str) -> bytes:
-        tokenizer.encode_special_tokens = False
-        ids = next(encoded([text]))
-        tokenizer.encode_special_tokens = True
-        return ids
-
     def encode(texts: Iterable[str]) -> Iterator[bytes]:
-        for group in _together(texts):
-            if not by_piece:
+        if known is None:
+            for group in _together(texts):
                 yield from encoded(group)
-                continue
-            whole = [any(token in text for token in added) for text in group]
-            pieces = [[] if w else (_ASCII_PIECES if text.isascii() else _PIECES).findall(text) for w, text in zip(whole, group)]
+            return
+        for group in _together(texts, 4_000_000):
             if len(known) > remembered:
                 known.clear()
-            new = list(set().union(*pieces).difference(known))
-            known.update(zip(new, encoded(new)))
-            for w, text, own in zip(whole, group, pieces):
-                yield encoded_whole(text) if w else b"".join(map(known.__getitem__, own))
+            whole = [any(token in text for token in added) for text in group]
+            for w, text, ids in zip(whole, group, known.of_all(["" if w else text for w, text in zip(whole, group)])):
+                yield next(encoded([text])) if w else ids
 
     return encode
 

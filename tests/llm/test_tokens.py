@@ -10,8 +10,9 @@ import pytest
 import zstandard
 from tokenizers import Tokenizer
 
+from loomwork.llm import tokens
 from loomwork.llm.queries import encoded_corpus
-from loomwork.llm.tokens import read_token_ids, unpack, write_token_ids
+from loomwork.llm.tokens import id_encoder, read_token_ids, unpack, write_token_ids
 from loomwork.session import fresh_output_path
 
 _FOLDER = os.environ["TOKENIZER_DIR"]
@@ -61,3 +62,30 @@ def test_files_are_plain_zstandard_and_damage_is_found(spark):
     damaged[9] ^= 1
     with pytest.raises((ValueError, zstandard.ZstdError)):
         list(unpack(bytes(damaged)))
+
+
+def test_each_distinct_word_is_cut_once(monkeypatch):
+    class Counting:
+        characters = 0
+
+        def findall(self, text):
+            self.characters += len(text)
+            return pattern.findall(text)
+
+    pattern, counting = tokens._ASCII_PIECES, Counting()
+    monkeypatch.setattr(tokens, "_ASCII_PIECES", counting)
+    text = "It's done, they said. " * 1000
+    with open(os.path.join(_FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        ids = list(id_encoder(file.read())([text + "end", text + "stop"]))
+    assert [np.frombuffer(i, "<u4").tolist() for i in ids] == [_ids("byte_bpe_50k.json", text + last) for last in ("end", "stop")]
+    assert counting.characters < 100
+
+
+def test_white_space_between_words_is_encoded_as_the_library_does():
+    gaps = ["", " ", "  ", "   ", "\n", " \n", "\n ", "\n \n", " \n ", "\n  ", "\t ", "\x85 ", "\u3000 \u3000", "\x1c \x1c", "\x00 "]
+    texts = [f"{a}one{b}two, é{c}" for a in gaps for b in gaps for c in gaps]
+    with open(os.path.join(_FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    plain = Tokenizer.from_str(model)
+    expected = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(i, "<u4").tolist() for i in id_encoder(model)(texts)] == expected
